@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+The reports answer questions about a plan cycle as of its freeze date, over
+complete extracts, so every job is a batch job and this package holds no
+streaming query. Incremental extracts are handled by the load jobs in
+``phasekit.sources.loads``, which write each cleaned delivery to its own
+folder.
+"""
