@@ -257,4 +257,70 @@ def report_formulas(spark: SparkSession, root: str) -> DataFrame:
     return catalogues.report_formulas(_tables(spark, root))
 
 
-__all__ = ["DEBUG", "basic", "phasing"]
+
+# Phasing --------------------------------------------------------------------
+
+
+def _phasing(spark: SparkSession, root: str, **params) -> dict[str, DataFrame]:
+    tables = _tables(spark, root, cleaned=True)
+    return phasing.build_phases(phasing.phasing_inputs(tables, phasing.PhasingParams(**params)))
+
+
+def changes_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return _source(spark, root, phasing.ASSIGNMENT)
+
+
+def changes_situation(spark: SparkSession, root: str) -> DataFrame:
+    return _source(spark, root, phasing.SITUATION)
+
+
+def changes_salary(spark: SparkSession, root: str) -> DataFrame:
+    return _source(spark, root, phasing.SALARY)
+
+
+def changes_target(spark: SparkSession, root: str) -> DataFrame:
+    return _source(spark, root, phasing.TARGET)
+
+
+def _source(spark: SparkSession, root: str, src: str) -> DataFrame:
+    tables = _tables(spark, root, cleaned=True)
+    inputs = phasing.phasing_inputs(tables)
+    changed = phasing.changes(inputs)
+    return changed.filter(changed["src"] == src).drop("src").distinct()
+
+
+def merge_timeline(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root, cleaned=True)
+    return phasing.merge_timeline(phasing.phasing_inputs(tables))
+
+
+def timeline_context(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root)["timeline_context"]
+
+
+def correct_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root)["correct_dates"]
+
+
+def first_per_state_phases(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root)["first_per_state_phases"]
+
+
+def close_phases(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root)["close_phases"]
+
+
+def attach_current_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root)["attach_current_assignment"]
+
+
+def report_phases(spark: SparkSession, root: str, mode: str = DEBUG) -> DataFrame:
+    return _phasing(spark, root, mode=mode)["report"]
+
+
+def report_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root, mode=CAMPAIGN)["report"]
+
+
+def report_phases_v4_rules(spark: SparkSession, root: str) -> DataFrame:
+    return _phasing(spark, root, rules="v4")["report"]

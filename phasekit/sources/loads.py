@@ -16,12 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from phasekit.sources.tables import clean_table, read_table
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, from ``spark.checkpoint.dir``."""
+def configured_shared_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared working folder (``spark.checkpoint.dir``), if set."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    folder = configured_shared_dir(spark)
     if not folder:
         raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return folder.rstrip("/")
+    return folder
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder in the shared working folder and returns
+    the written table, cutting the lineage of a long plan: later stages, and
+    their retries after a lost executor, restart from these files.
+
+    Without a configured shared folder the plan is returned unchanged.
+    """
+    spark = df.sparkSession
+    folder = configured_shared_dir(spark)
+    if folder is None:
+        return df
+    target = f"{folder}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def load_table(spark: SparkSession, root: str, name: str, out_dir: str | None = None) -> DataFrame:
