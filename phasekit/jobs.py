@@ -28,6 +28,24 @@ def _plan(tables: Tables) -> Plan:
     return context.resolve_plan(tables)
 
 
+# First-generation phasing ---------------------------------------------------
+
+
+def stitch_intervals(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return basic.stitch_intervals(tables, _plan(tables))
+
+
+def quarter_grace(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return basic.quarter_grace(tables, _plan(tables))
+
+
+def report_phases_basic(spark: SparkSession, root: str, business_unit: str | None = None) -> DataFrame:
+    tables = _tables(spark, root, cleaned=True)
+    return basic.report_phases_basic(tables, _plan(tables), business_unit)
+
+
 # Plan context -------------------------------------------------------------
 
 
