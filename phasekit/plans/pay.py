@@ -113,14 +113,16 @@ def salaries_overlapping_window(tables: Tables, plan: Plan) -> DataFrame:
     )
 
 
-SALARY_ORDER = [F.col("date_from").asc(), F.col("date_to").asc_nulls_last(), F.col("salary_id").asc()]
+def salary_order() -> list[Column]:
+    """Start, end (NULL last), then salary id: the order of an assignment's salary versions."""
+    return [F.col("date_from").asc(), F.col("date_to").asc_nulls_last(), F.col("salary_id").asc()]
 
 
 def salary_neighbours(tables: Tables) -> DataFrame:
     """Each salary version with its assignment's previous and next version."""
     sal = tables.get("salary_history")
     return neighbours(
-        sal, SALARY_KEY, SALARY_ORDER,
+        sal, SALARY_KEY, salary_order(),
         prev={"prev_date_from": "date_from", "prev_amount": "salary_amount"},
         nxt={"next_date_from": "date_from"},
     ).select("salary_id", "person_id", "assignment_id", "date_from", "salary_amount",
@@ -148,7 +150,7 @@ def drop_sandwiched_salaries(tables: Tables) -> DataFrame:
     (exact copies are separate rows)."""
     sal = tables.raw("salary_history")
     rest = ["assignment_type", "salary_amount", "currency_code", "salary_reason_code", "last_update_date"]
-    order = SALARY_ORDER + [F.col(c).asc_nulls_last() for c in rest]
+    order = salary_order() + [F.col(c).asc_nulls_last() for c in rest]
     return drop_sandwiched(sal, SALARY_KEY, order, "date_from", "date_to")
 
 

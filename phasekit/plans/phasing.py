@@ -287,8 +287,13 @@ def _desc(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_first() for c in cols]
 
 
-NEIGHBOUR_ORDER = _asc(("effective_start_date", "effective_end_date") + REST)
-LAST_END_ORDER = [F.col("effective_start_date").asc(), F.col("effective_end_date").desc()]
+def _neighbour_order() -> list[Column]:
+    return _asc(("effective_start_date", "effective_end_date") + REST)
+
+
+def _last_end_order() -> list[Column]:
+    return [F.col("effective_start_date").asc(), F.col("effective_end_date").desc()]
+
 PHASE_ORDER_COLUMNS = ("effective_start_date_corrected", "effective_end_date_corrected",
                        "effective_start_date", "effective_end_date") + REST
 
@@ -296,10 +301,10 @@ PHASE_ORDER_COLUMNS = ("effective_start_date_corrected", "effective_end_date_cor
 def timeline_context(merged: DataFrame) -> DataFrame:
     """Adds previous end, next start, next reason, and the last end of the
     row's state and of its assignment (step 4)."""
-    by_person = Window.partitionBy("person_id").orderBy(*NEIGHBOUR_ORDER)
+    by_person = Window.partitionBy("person_id").orderBy(*_neighbour_order())
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    by_state = Window.partitionBy(*STATE).orderBy(*LAST_END_ORDER).rowsBetween(*whole)
-    by_assignment = Window.partitionBy("person_id", "assignment_id").orderBy(*LAST_END_ORDER).rowsBetween(*whole)
+    by_state = Window.partitionBy(*STATE).orderBy(*_last_end_order()).rowsBetween(*whole)
+    by_assignment = Window.partitionBy("person_id", "assignment_id").orderBy(*_last_end_order()).rowsBetween(*whole)
     return merged.withColumns({
         "prev_end_date": F.lag("effective_end_date").over(by_person),
         "next_start_date": F.lead("effective_start_date").over(by_person),
