@@ -44,7 +44,7 @@ from phasekit.functions.dates import open_date, overlaps, presence_days, valid_o
 from phasekit.operators.temporal import DEBUG, check_mode, keep_for_mode
 from phasekit.plans import pay, profiles, workforce
 from phasekit.plans.context import Plan, only_if_found, resolve_plan
-from phasekit.sources.loads import materialize
+from phasekit.sources.loads import materialize, shared
 from phasekit.sources.tables import Tables
 
 TRANSFER_IN = "MIG"
@@ -105,6 +105,7 @@ class PhasingInputs:
     cohort: DataFrame
     targets: DataFrame
     versions: DataFrame
+    salaries: DataFrame
 
 
 def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> PhasingInputs:
@@ -113,14 +114,28 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
     if params.rules not in ("v5", "v4"):
         raise ValueError(f"unknown closing rules {params.rules!r}")
     plan = resolve_plan(tables, params.plan_name, params.period_name)
-    history = profiles.situation_history(tables, plan)
+    # Each input below is read by several of the four change sources and by
+    # the enrichment joins. Persisting it means its de-duplication shuffle
+    # and semi-joins run once, not once per reader.
+    history = shared(profiles.situation_history(tables, plan))
     freeze = profiles.freeze_situation(history)
-    cohort = workforce.select_cohort(
-        tables, freeze, params.business_units, params.situation_groups, params.person_pattern
+    cohort = shared(
+        workforce.select_cohort(tables, freeze, params.business_units, params.situation_groups,
+                                params.person_pattern)
     )
-    targets = pay.target_rate_history(tables)
-    versions = workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi")
-    return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions)
+    targets = shared(
+        pay.target_rate_history(tables).filter(overlaps("start_date", "end_date", plan.start, plan.end))
+    )
+    versions = shared(
+        workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi")
+    )
+    salaries = shared(
+        tables.get("salary_history").filter(
+            (F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
+            & overlaps("date_from", "date_to", plan.start, plan.end)
+        )
+    )
+    return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries)
 
 
 def _anchor_columns(src: str, t: Column, t_end: Column, situation=None, amount=None, currency=None, target=None):
@@ -168,9 +183,7 @@ def anchors(inputs: PhasingInputs) -> DataFrame:
     )
 
     salaries = (
-        tables.get("salary_history")
-        .filter((F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
-                & overlaps("date_from", "date_to", plan.start, plan.end))
+        inputs.salaries
         .select("person_id", F.col("date_from").alias("ev_t"), F.col("date_to").alias("ev_end"),
                 F.col("salary_amount").alias("ev_amount"), F.col("currency_code").alias("ev_currency"))
     )
@@ -179,7 +192,7 @@ def anchors(inputs: PhasingInputs) -> DataFrame:
                          amount=F.col("ev_amount"), currency=F.col("ev_currency"))
     )
 
-    targets = inputs.targets.filter(overlaps("start_date", "end_date", plan.start, plan.end)).select(
+    targets = inputs.targets.select(
         "person_id", F.col("start_date").alias("ev_t"), F.col("end_date").alias("ev_end"),
         F.col("target_rate").alias("ev_target"),
     )
@@ -209,9 +222,7 @@ def changes(inputs: PhasingInputs) -> DataFrame:
     a = anchors(inputs)
 
     sal = (
-        tables.get("salary_history")
-        .filter((F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
-                & overlaps("date_from", "date_to", plan.start, plan.end))
+        inputs.salaries
         .select(F.col("person_id").alias("s_person_id"), F.col("assignment_id").alias("s_assignment_id"),
                 F.col("date_from").alias("s_from"), F.col("date_to").alias("s_to"),
                 F.col("salary_amount").alias("s_amount"), F.col("currency_code").alias("s_currency"))
@@ -235,7 +246,7 @@ def changes(inputs: PhasingInputs) -> DataFrame:
         F.min("situation_date").alias("h_first")
     ).select(F.col("person_id").alias("h_person_id"), F.col("situation").alias("h_situation"), "h_first")
     plan_targets = (
-        inputs.targets.filter(overlaps("start_date", "end_date", plan.start, plan.end))
+        inputs.targets
         .select(F.col("person_id").alias("g_person_id"), F.col("target_rate").alias("g_target"))
         .distinct()
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from phasekit.sources.tables import clean_table, read_table
@@ -23,10 +24,13 @@ def configured_shared_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """Where load jobs write when no folder is given: the shared working
+    folder, else the session's warehouse folder (shared storage on a
+    cluster, like every managed table)."""
     folder = configured_shared_dir(spark)
-    if not folder:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return folder
+    if folder:
+        return folder
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -45,9 +49,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Marks an intermediate result that several later joins read: it is
+    computed once, kept in executor memory with spill to local disk, and
+    recomputed from its lineage if an executor holding part of it is lost."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def load_table(spark: SparkSession, root: str, name: str, out_dir: str | None = None) -> DataFrame:
     """Cleans one extract and writes it to a new folder under ``out_dir``
-    (default: the shared working folder); returns the written table."""
+    (default: :func:`shared_dir`); returns the written table."""
     base = (out_dir or shared_dir(spark)).rstrip("/")
     target = f"{base}/clean-{name}-{uuid.uuid4().hex}"
     clean_table(read_table(spark, root, name), name).write.mode("errorifexists").parquet(target)
