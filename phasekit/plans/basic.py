@@ -141,7 +141,10 @@ def people_with_tier(tables: Tables, plan: Plan) -> DataFrame:
 def quarter_grace(tables: Tables, plan: Plan) -> DataFrame:
     """Stitched first-generation phases after the two transfer rules."""
     starts = in_window(workforce.phase_starts(tables), plan)
-    ties = ["assignment_id"]
+    # Every other column breaks ties, so which phase is first or last never
+    # depends on partitioning.
+    ties = ["assignment_id", "reason_code", "business_unit_id", "fte", "organization_id",
+            "assignment_status_type"]
     stitched = stitch(starts, plan, ties)
     tiered = stitched.join(people_with_tier(tables, plan), "person_id", "left").withColumn(
         "has_tier", F.coalesce(F.col("has_tier"), F.lit(False))

@@ -17,13 +17,18 @@ w AS (
          row_number() OVER o AS n_first,
          row_number() OVER (PARTITION BY s.person_id
                             ORDER BY s.effective_start_date DESC NULLS FIRST, s.effective_end_date DESC NULLS FIRST,
-                                     s.assignment_id DESC NULLS FIRST) AS n_last
+                                     s.assignment_id DESC NULLS FIRST, s.reason_code DESC NULLS FIRST,
+                                     s.business_unit_id DESC NULLS FIRST, s.fte DESC NULLS FIRST,
+                                     s.organization_id DESC NULLS FIRST,
+                                     s.assignment_status_type DESC NULLS FIRST) AS n_last
   FROM s, plan
   WHERE s.effective_start_date = s.first_start
     AND s.effective_start_date <= plan.pe
     AND (s.effective_end_date >= plan.ps OR s.effective_end_date IS NULL)
   WINDOW o AS (PARTITION BY s.person_id
-               ORDER BY s.effective_start_date NULLS LAST, s.effective_end_date NULLS LAST, s.assignment_id NULLS LAST)
+               ORDER BY s.effective_start_date NULLS LAST, s.effective_end_date NULLS LAST, s.assignment_id NULLS LAST,
+                        s.reason_code NULLS LAST, s.business_unit_id NULLS LAST, s.fte NULLS LAST,
+                        s.organization_id NULLS LAST, s.assignment_status_type NULLS LAST)
 ),
 sections AS (
   SELECT lookup_code FROM code_labels
