@@ -42,7 +42,7 @@ def target_rate_history(tables: Tables) -> DataFrame:
     An entry counts when its start lies in both its value interval and its own
     entry interval, and its person exists. The rate stays text, as entered.
     """
-    people = tables.get("persons").select("person_id")
+    people = tables.raw("persons").select("person_id")
     ee = tables.get("element_entries")
     start = F.col("effective_start_date")
     return (
@@ -158,7 +158,10 @@ def last_currency_for_assignment(tables: Tables) -> DataFrame:
     """Currency of each assignment's most recent salary version(s), with no
     date, type or freeze filter."""
     return (
-        latest_per_key(tables.get("salary_history"), SALARY_KEY, "date_from")
+        latest_per_key(
+            tables.narrow("salary_history", ["person_id", "assignment_id", "date_from", "currency_code"]),
+            SALARY_KEY, "date_from",
+        )
         .select("person_id", "assignment_id", "currency_code")
         .distinct()
     )

@@ -47,9 +47,20 @@ def labelled_content_types(tables: Tables, language: str = LABEL_LANGUAGE) -> Da
     ).select(F.col("lookup_code").alias("content_code")).distinct()
 
 
+# The profile-item columns the tier reports read; equal item ids are whole
+# copies, so the distinct values of these columns are the distinct items.
+TIER_ITEM_COLUMNS = ["profile_item_id", "profile_id", "content_type_id", "section_id",
+                     "attribute1", "attribute2", "attribute_date1", "attribute_date2"]
+
+
+def tier_items(tables: Tables) -> DataFrame:
+    """Distinct profile items, without their free-text columns."""
+    return tables.narrow("profile_items", TIER_ITEM_COLUMNS)
+
+
 def tier_slots_unpivot(tables: Tables) -> DataFrame:
     """One row per filled (tier, date) slot of every distinct profile item."""
-    items = tables.get("profile_items")
+    items = tier_items(tables)
     return unpivot_slots(
         items,
         ["profile_item_id", "profile_id", "section_id"],
@@ -65,7 +76,7 @@ def situation_history(tables: Tables, plan: Plan) -> DataFrame:
 
     Columns: person_id, situation, situation_date, is_latest.
     """
-    items = tables.get("profile_items")
+    items = tier_items(tables)
     profiles = tables.raw("talent_profiles").select("profile_id", "person_id")
     labels = section_labels(tables)
     content = labelled_content_types(tables)
@@ -105,7 +116,7 @@ def situation_pick(tables: Tables, plan: Plan) -> DataFrame:
     """Older tier rule, one tier per item: slot 2 when dated by the freeze date,
     else slot 1 when dated by it and slot 2 is undated, else none."""
     fz = F.lit(plan.freeze)
-    items = tables.get("profile_items")
+    items = tier_items(tables)
     profiles = tables.raw("talent_profiles").select("profile_id", "person_id")
     tier_sections = section_labels(tables).filter(F.col("section_label").isin(list(TIER_SECTIONS)))
     picked = (

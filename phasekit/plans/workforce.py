@@ -89,8 +89,12 @@ def current_assignment(tables: Tables, plan: Plan, cohort: DataFrame | None = No
     With a cohort of (person_id, assignment_id) pairs, only its assignments
     are candidates.
     """
-    cands = active_employee_versions(tables).filter(
-        F.col("business_unit_id").isNotNull() & (F.col("effective_start_date") <= F.lit(plan.freeze))
+    cands = tables.narrow("assignment_versions", [
+        "person_id", "business_unit_id", "assignment_id", "assignment_number", "effective_start_date",
+        "assignment_type", "assignment_status_type",
+    ]).filter(
+        (F.col("assignment_type") == EMPLOYEE) & (F.col("assignment_status_type") == ACTIVE)
+        & F.col("business_unit_id").isNotNull() & (F.col("effective_start_date") <= F.lit(plan.freeze))
     )
     if cohort is not None:
         cands = cands.join(cohort, ["person_id", "assignment_id"], "left_semi")

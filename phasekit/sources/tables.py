@@ -76,6 +76,22 @@ class Tables:
     def clean(self, name: str) -> DataFrame:
         return self._get("clean", name)
 
+    def narrow(self, name: str, columns: list[str]) -> DataFrame:
+        """The distinct values of a few columns, read and shuffled without the
+        others (normalised as ``get`` would in cleaned mode).
+
+        Use it where the reader ignores how often a row repeats (semi-joins,
+        distinct results, maxima), or where ``columns`` include a key whose
+        equal rows are whole copies: then it equals ``get(name)`` projected.
+        """
+        df = read_table(self.spark, self.root, name).select(*columns)
+        if self.cleaned:
+            df = blanks_to_null(df)
+            end = OPEN_END_COLUMN.get(name)
+            if end in columns:
+                df = df.withColumn(end, F.coalesce(F.col(end), open_date()))
+        return distinct_rows(df, name)
+
     def get(self, name: str) -> DataFrame:
         """The clean table in cleaned mode, else the distinct raw rows."""
         return self.clean(name) if self.cleaned else self.rows(name)
