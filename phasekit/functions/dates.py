@@ -53,6 +53,29 @@ def months_on_last_day(first_of_month: Column, months: int) -> Column:
     return F.date_sub(F.add_months(first_of_month, months), 1)
 
 
+def shift_months(d: Column | str, months: int) -> Column:
+    """``d`` plus ``months`` months, a month end staying a month end.
+
+    Spark's ``add_months`` maps 30 June plus six months to 30 December; HR
+    period arithmetic expects 31 December, so month ends are re-anchored.
+    """
+    d = _c(d)
+    moved = F.add_months(d, months)
+    return F.when(d == F.last_day(d), F.last_day(moved)).otherwise(moved)
+
+
+def period_last_second(d: Column | str, months: int) -> Column:
+    """The last second (23:59:59) of the day before ``d`` plus ``months``
+    months, as a timestamp without time zone: a period end with a time."""
+    start_next = F.add_months(_c(d), months).cast("timestamp_ntz")
+    return start_next - F.expr("INTERVAL 1 SECOND")
+
+
+def parse_day_month_year(text: Column | str) -> Column:
+    """Parses day/month/year text such as 31/12/4712 into a date."""
+    return F.to_date(_c(text), "dd/MM/yyyy")
+
+
 def presence_days(start: Column | str, end: Column | str) -> Column:
     """Calendar days from start to end, both counted."""
     return (F.datediff(_c(end), _c(start)) + F.lit(1)).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasekit.functions.text import like_pattern
@@ -50,3 +50,15 @@ def matches_pattern(c: Column | str, pattern: str | None) -> Column:
     """Case-sensitive LIKE with ``%`` and ``_`` only; unset means everything."""
     c = F.col(c) if isinstance(c, str) else c
     return c.like(like_pattern(pattern if pattern is not None else "%"))
+
+
+def gate(df: DataFrame, settings: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Passes every row of ``df`` when ``settings`` has a row meeting
+    ``condition`` (any row when None), and no row otherwise.
+
+    At most one settings row is kept and broadcast, so the gate costs one tiny
+    broadcast whatever the size of either input.
+    """
+    chosen = settings if condition is None else settings.filter(condition)
+    one = F.broadcast(chosen.limit(1).select(F.lit(1).alias("_gate")))
+    return df.join(one, F.lit(True), "left_semi")

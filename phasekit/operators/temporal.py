@@ -170,6 +170,40 @@ def unpivot_slots(
     )
 
 
+def last_running(df: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``value`` of the current row's last peer in ``order`` within each key:
+    the running frame up to the current row, peers included, which is what a
+    LAST_VALUE with no explicit frame returns."""
+    w = (Window.partitionBy(*keys).orderBy(*order)
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn(name, F.last(value).over(w))
+
+
+def lead_global(df: DataFrame, name: str, value: str, order: Sequence[str], buckets: int = 200) -> DataFrame:
+    """The next row's ``value`` over the whole table in ``order`` (a total
+    order of ascending columns), without a window over one partition.
+
+    Rows are range-partitioned on ``order`` into at most ``buckets`` ranges;
+    a window per range gives the next value inside it, and each range's last
+    row takes the first value of the next non-empty range. Those first values
+    are one row per range, so the step that links ranges handles at most
+    ``buckets`` rows.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    ranged = df.repartitionByRange(buckets, *keys).withColumn("_range", F.spark_partition_id())
+    w = Window.partitionBy("_range").orderBy(*keys)
+    within = ranged.withColumns({"_next": F.lead(value).over(w), "_pos": F.row_number().over(w)})
+    firsts = within.filter(F.col("_pos") == 1).select("_range", F.col(value).alias("_first"))
+    linked = firsts.withColumn(
+        "_following", F.lead("_first").over(Window.orderBy("_range"))
+    ).select("_range", "_following")
+    is_last = F.lead(F.lit(1)).over(w).isNull()
+    out = within.withColumn("_last", is_last).join(F.broadcast(linked), "_range")
+    return out.withColumn(
+        name, F.when(F.col("_last"), F.col("_following")).otherwise(F.col("_next"))
+    ).drop("_range", "_next", "_pos", "_last", "_following")
+
+
 def newest_first_number(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "row_num"
 ) -> DataFrame:

@@ -63,3 +63,13 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str | None =
     target = f"{base}/clean-{name}-{uuid.uuid4().hex}"
     clean_table(read_table(spark, root, name), name).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def export(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Writes a report to ``path`` as Parquet, CSV (with a header) or JSON."""
+    writer = df.write.mode(mode)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    elif fmt not in ("parquet", "json"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    writer.format(fmt).save(path)
