@@ -84,6 +84,11 @@ class PhasingParams:
 
     ``rules`` picks the closing rules: ``"v5"`` (current) or ``"v4"`` (older:
     no stretch of superseded phases, open last phases end at year end).
+
+    ``targets`` picks how rows other than target changes read the bonus
+    target: ``"overlap"`` attaches every target of the person that touches
+    the plan window; ``"at_start"`` only the targets in force on the row's
+    start.
     """
 
     plan_name: str | None = None
@@ -93,6 +98,7 @@ class PhasingParams:
     person_pattern: str | None = "%"
     mode: str = DEBUG
     rules: str = "v5"
+    targets: str = "overlap"
 
 
 @dataclasses.dataclass
@@ -113,6 +119,8 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
     check_mode(params.mode)
     if params.rules not in ("v5", "v4"):
         raise ValueError(f"unknown closing rules {params.rules!r}")
+    if params.targets not in ("overlap", "at_start"):
+        raise ValueError(f"unknown target join {params.targets!r}")
     plan = resolve_plan(tables, params.plan_name, params.period_name)
     # Each input below is read by several of the four change sources and by
     # the enrichment joins. Persisting it means its de-duplication shuffle
@@ -245,11 +253,19 @@ def changes(inputs: PhasingInputs) -> DataFrame:
     tier_firsts = inputs.history.groupBy("person_id", "situation").agg(
         F.min("situation_date").alias("h_first")
     ).select(F.col("person_id").alias("h_person_id"), F.col("situation").alias("h_situation"), "h_first")
-    plan_targets = (
-        inputs.targets
-        .select(F.col("person_id").alias("g_person_id"), F.col("target_rate").alias("g_target"))
-        .distinct()
-    )
+    if inputs.params.targets == "overlap":
+        plan_targets = (
+            inputs.targets
+            .select(F.col("person_id").alias("g_person_id"), F.col("target_rate").alias("g_target"))
+            .distinct()
+        )
+        target_match = F.lit(True)
+    else:
+        plan_targets = inputs.targets.select(
+            F.col("person_id").alias("g_person_id"), F.col("target_rate").alias("g_target"),
+            F.col("start_date").alias("g_start"), F.col("end_date").alias("g_end"),
+        )
+        target_match = valid_on(t, "g_start", "g_end")
     freeze = inputs.freeze.select(F.col("person_id").alias("f_person_id"), "freeze_situation").distinct()
 
     enriched = (
@@ -259,7 +275,7 @@ def changes(inputs: PhasingInputs) -> DataFrame:
         .filter((src == ASSIGNMENT) | F.col("n_start").isNotNull())
         .join(tier_firsts,
               (F.col("person_id") == F.col("h_person_id")) & (F.col("h_first") <= t) & (src != SITUATION), "left")
-        .join(plan_targets, (F.col("person_id") == F.col("g_person_id")) & (src != TARGET), "left")
+        .join(plan_targets, (F.col("person_id") == F.col("g_person_id")) & (src != TARGET) & target_match, "left")
         .join(freeze, F.col("person_id") == F.col("f_person_id"), "left")
     )
     enriched = workforce.add_org_labels(enriched, tables, t)

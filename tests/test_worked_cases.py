@@ -94,10 +94,11 @@ def write_tables(spark, case: dict) -> str:
     return root
 
 
-def run(spark, case: dict, rules: str = "v5", mode: str = DEBUG) -> list[tuple]:
+def run(spark, case: dict, rules: str = "v5", mode: str = DEBUG, targets: str = "overlap") -> list[tuple]:
     root = write_tables(spark, case)
     tables = Tables(spark, root, cleaned=True)
-    report = phasing.report_phases(tables, phasing.PhasingParams(period_name=PERIOD, rules=rules, mode=mode))
+    params = phasing.PhasingParams(period_name=PERIOD, rules=rules, mode=mode, targets=targets)
+    report = phasing.report_phases(tables, params)
     out = report.select(
         "effective_start_date_corrected", "effective_end_date_adjusted", "presence_days",
         "department_name", "salary_amount_converted", "situation", "target_rate",
@@ -235,3 +236,12 @@ def test_g12_all_plan_targets_attach_to_every_row(spark):
     case["targets"] = [(D(2020, 1, 1), y(6, 30), "10"), (y(7, 1), OPEN, "15")]
     rows = run(spark, case)
     assert [(r[0], r[1], r[2], r[6]) for r in rows] == [(y(1, 1), y(12, 31), 365, "15")]
+
+
+def test_g12_with_targets_read_at_each_start(spark):
+    case = base_case()
+    case["targets"] = [(D(2020, 1, 1), y(6, 30), "10"), (y(7, 1), OPEN, "15")]
+    rows = run(spark, case, targets="at_start")
+    assert [(r[0], r[1], r[2], r[6]) for r in rows] == [
+        (y(1, 1), y(6, 30), 181, "10"), (y(7, 1), y(12, 31), 184, "15"),
+    ]
