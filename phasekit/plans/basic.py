@@ -192,7 +192,8 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
     kept) and tier picks, each with the salary in force and the latest tier
     dated on or before its start. Names, departments and unit names are read
     at the freeze date; a row needs a name and a department valid then. The
-    rows are stitched per person, the transfer rules applied, and the result
+    rows are stitched per person over their whole history; the phases that
+    touch the plan window then get the transfer rules, and the result is
     restricted to one business unit (by name) when one is given.
     """
     names, depts, units = _names_and_orgs_at_freeze(tables, plan)
@@ -256,8 +257,13 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
     tier_rows = enrich(tier_events).select(*assignment_rows.columns)
 
     timeline = assignment_rows.unionByName(tier_rows).distinct()
-    ties = ["bu_name", "fte", "department_name", "salary_amount", "situation", "reason_code"]
-    stitched = stitch(timeline, plan, ties)
+    ties = ["bu_name", "fte", "department_name", "salary_amount", "situation", "reason_code",
+            "person_number", "last_name", "first_name"]
+    # Stitch over the whole history, so each phase ends before the true next
+    # change, then keep the phases that touch the plan window.
+    stitched = stitch(timeline, plan, ties).filter(
+        (F.col("effective_start_date") <= F.lit(plan.end)) & (F.col("end_c") >= F.lit(plan.start))
+    )
     current = (
         latest_per_key(picks, ["person_id"], "situation_date")
         .select(F.col("person_id").alias("c_person_id"), F.col("situation").alias("current_situation"))
