@@ -20,7 +20,8 @@ Pipeline (each step is one public function, and each is a DataFrame):
 6. ``first_per_state_phases``: valid rows, reduced to the first of each state.
 7. ``close_phases``: final end date and days present.
 8. ``attach_current_assignment``: current assignment, its currency and rate.
-9. ``report_phases``: numbering and the campaign/debug filter.
+9. ``report_phases``: numbering and the campaign/debug filter, then the rate
+   (the report numbers the re-keyed phases before it looks the rate up).
 
 Physical plan. Every large join and every window is keyed by person (one
 person's history is short), so after the enrichment the data stays hash-
@@ -440,10 +441,16 @@ def close_phases(phases: DataFrame, plan: Plan, rules: str = "v5") -> DataFrame:
     )
 
 
-def attach_current_assignment(closed: DataFrame, inputs: PhasingInputs) -> DataFrame:
+def rekey_to_current(closed: DataFrame, inputs: PhasingInputs) -> DataFrame:
     """Re-keys each phase to the person's current assignment in the phase's
-    unit, with that assignment's latest salary currency and the corporate
-    rate on its start date (step 8). Phases without one are dropped."""
+    unit, with that assignment's number, start (``c_start``) and latest
+    salary currency. Phases without one are dropped; the phase's own
+    assignment stays as ``phase_assignment_id``.
+
+    The person and assignment columns of the result are the current
+    assignment's, so the result stays hash-partitioned on them: numbering
+    the phases per (person, assignment) afterwards needs no exchange.
+    """
     tables, plan = inputs.tables, inputs.plan
     current = workforce.current_assignment(tables, plan, inputs.cohort).select(
         F.col("person_id").alias("c_person_id"), F.col("business_unit_id").alias("c_bu_id"),
@@ -461,16 +468,40 @@ def attach_current_assignment(closed: DataFrame, inputs: PhasingInputs) -> DataF
               (F.col("c_person_id") == F.col("l_person_id")) & (F.col("c_assignment_id") == F.col("l_assignment_id")),
               "left")
     )
+    # person_id equals c_person_id after the inner join; keep the current
+    # side's columns, on which the left join above partitioned the rows.
+    return rekeyed.drop("person_id", "c_bu_id", "l_person_id", "l_assignment_id").withColumnsRenamed(
+        {"c_person_id": "person_id", "c_assignment_id": "assignment_id"}
+    )
+
+
+def convert_to_last_currency(rekeyed: DataFrame, tables: Tables) -> DataFrame:
+    """Adds the corporate rate from the phase's salary currency to the
+    current assignment's latest currency on the current assignment's start
+    date, and the salary restated with it.
+
+    The rate table is fixed-size reference data: Spark broadcasts it under
+    its size threshold (AQE re-checks the real size) and otherwise shuffles
+    both sides on (currency pair, day), where AQE splits a day that holds
+    many rows. It is the last join of the report, so phases are not moved
+    again afterwards.
+    """
     converted = pay.with_conversion_rate(
         rekeyed, pay.corporate_rates(tables), "currency", "last_currency_for_assignment", "c_start"
     )
-    return converted.withColumnRenamed("c_assignment_id", "assignment_id").withColumn(
-        "salary_amount_converted", F.col("salary_amount") * F.col("conversion_rate")
-    )
+    return converted.withColumn("salary_amount_converted", F.col("salary_amount") * F.col("conversion_rate"))
+
+
+def attach_current_assignment(closed: DataFrame, inputs: PhasingInputs) -> DataFrame:
+    """Re-keys each closed phase to the person's current assignment in the
+    phase's unit, with that assignment's latest salary currency and the
+    corporate rate on its start date (step 8). Phases without one are
+    dropped."""
+    return convert_to_last_currency(rekey_to_current(closed, inputs), inputs.tables)
 
 
-def number_phases(attached: DataFrame, plan: Plan) -> DataFrame:
-    """``row_num``: 1 for each assignment's newest phase."""
+def number_phases(rekeyed: DataFrame, plan: Plan) -> DataFrame:
+    """``row_num``: 1 for each (current) assignment's newest phase."""
     order = [
         F.col("effective_start_date_corrected").desc_nulls_first(),
         F.col("effective_end_date_corrected").desc_nulls_first(),
@@ -480,7 +511,7 @@ def number_phases(attached: DataFrame, plan: Plan) -> DataFrame:
         F.col("last_currency_for_assignment").asc_nulls_last()
     ]
     w = Window.partitionBy("person_id", "assignment_id").orderBy(*order)
-    return attached.withColumns({
+    return rekeyed.withColumns({
         "row_num": F.row_number().over(w),
         "freeze_date": F.lit(plan.freeze),
     })
@@ -495,9 +526,14 @@ def build_phases(inputs: PhasingInputs) -> dict[str, DataFrame]:
     corrected = correct_dates(context, plan)
     first = first_per_state_phases(corrected, plan)
     closed = close_phases(first, plan, inputs.params.rules)
-    attached = attach_current_assignment(closed, inputs)
-    numbered = number_phases(attached, plan)
-    report = keep_for_mode(numbered, inputs.params.mode).select(*REPORT_COLUMNS)
+    rekeyed = rekey_to_current(closed, inputs)
+    attached = convert_to_last_currency(rekeyed, inputs.tables)
+    # Numbering and the mode filter read no rate, so they run before the
+    # rate join, while the phases are still partitioned by person.
+    numbered = number_phases(rekeyed, plan)
+    report = convert_to_last_currency(keep_for_mode(numbered, inputs.params.mode), inputs.tables).select(
+        *REPORT_COLUMNS
+    )
     return {
         "changes": changed, "merge_timeline": merged, "timeline_context": context,
         "correct_dates": corrected, "first_per_state_phases": first, "close_phases": closed,

@@ -73,6 +73,26 @@ def test_flagship_plan_has_no_product_single_partition_or_python(spark):
         assert node not in plan, node
 
 
+def test_phases_are_numbered_without_a_shuffle_of_their_own(spark):
+    # Without broadcasts, as for population-sized tables: the numbering window
+    # reads the re-keyed phases as the last join partitioned them, and the
+    # rate lookup is the report's final join.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = executed_plan(jobs.report_phases(spark, data_dir(SMALL)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = text.splitlines()
+    numbering = [i for i, line in enumerate(plan)
+                 if "row_number()" in line and "effective_start_date_corrected" in line and "DESC" in line]
+    assert numbering, text
+    below = plan[numbering[0] + 1:numbering[0] + 4]
+    assert not any("Exchange" in line for line in below), below
+    joins = [line for line in plan if "SortMergeJoin" in line or "BroadcastHashJoin" in line]
+    assert "rate_from" in joins[0], text
+
+
 def test_plan_window_filters_reach_the_scan(spark):
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
