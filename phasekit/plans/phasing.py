@@ -521,7 +521,13 @@ def build_phases(inputs: PhasingInputs) -> dict[str, DataFrame]:
     """Every stage of a run, by name, for inspection or reuse."""
     plan = inputs.plan
     changed = changes(inputs)
-    merged = materialize(merge_timeline(inputs, changed), "timeline")
+    timeline = merge_timeline(inputs, changed)
+    merged = materialize(timeline, "timeline")
+    if merged is not timeline:
+        # The timeline is on durable storage; of the shared inputs only the
+        # cohort is read after it, so the others leave executor storage now.
+        for df in (inputs.history, inputs.targets, inputs.versions, inputs.salaries):
+            df.unpersist()
     context = timeline_context(merged)
     corrected = correct_dates(context, plan)
     first = first_per_state_phases(corrected, plan)

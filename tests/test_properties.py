@@ -93,6 +93,16 @@ def test_phases_are_numbered_without_a_shuffle_of_their_own(spark):
     assert "rate_from" in joins[0], text
 
 
+def test_written_timeline_releases_the_inputs_only_it_reads(spark):
+    tables = Tables(spark, data_dir(SMALL), cleaned=True)
+    inputs = phasing.phasing_inputs(tables)
+    before = bag(phasing.build_phases(inputs)["report"])
+    for df in (inputs.history, inputs.targets, inputs.versions, inputs.salaries):
+        assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    assert inputs.cohort.storageLevel.useMemory
+    assert bag(report(spark)) == before
+
+
 def test_plan_window_filters_reach_the_scan(spark):
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
