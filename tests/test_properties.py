@@ -1,5 +1,7 @@
 """Properties of the phasing report and its physical plan, on the smallest
-extracts, plus the plan-resolution edge cases."""
+extracts (and, for partitioning and campaign mode, on the small copy with
+nulls, repeated rows and repeated keys), plus the plan-resolution edge
+cases."""
 
 from __future__ import annotations
 
@@ -25,27 +27,33 @@ def bag(df) -> Counter:
     return Counter(tuple(r) for r in df.collect())
 
 
-def report(spark, **params):
-    tables = Tables(spark, data_dir(SMALL), cleaned=True)
+def report(spark, folder=SMALL, **params):
+    tables = Tables(spark, data_dir(folder), cleaned=True)
     return phasing.report_phases(tables, phasing.PhasingParams(**params))
 
 
-def test_result_does_not_depend_on_partition_count(spark):
+# The small copy with nulls, repeated rows and repeated keys.
+FOLDERS = [SMALL, "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_result_does_not_depend_on_partition_count(spark, folder):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = bag(report(spark))
+        few = bag(report(spark, folder))
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = bag(report(spark))
+        many = bag(report(spark, folder))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
     assert sum(few.values()) > 0
 
 
-def test_campaign_is_debug_without_each_assignments_newest_phase(spark):
-    debug = report(spark, mode=DEBUG)
-    campaign = report(spark, mode=CAMPAIGN)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_campaign_is_debug_without_each_assignments_newest_phase(spark, folder):
+    debug = report(spark, folder, mode=DEBUG)
+    campaign = report(spark, folder, mode=CAMPAIGN)
     assert bag(campaign) == bag(debug.filter(F.col("row_num") != 1))
 
 
