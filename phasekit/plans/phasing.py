@@ -508,7 +508,11 @@ def number_phases(rekeyed: DataFrame, plan: Plan) -> DataFrame:
         F.col("effective_start_date").desc_nulls_first(),
         F.col("effective_end_date").desc_nulls_first(),
     ] + _desc(tuple("phase_assignment_id" if c == "assignment_id" else c for c in REST)) + [
-        F.col("last_currency_for_assignment").asc_nulls_last()
+        # A current assignment can carry two numbers, or two latest
+        # currencies: the order stays total over them.
+        F.col("last_currency_for_assignment").asc_nulls_last(),
+        F.col("assignment_number").asc_nulls_last(),
+        F.col("c_start").asc_nulls_last(),
     ]
     w = Window.partitionBy("person_id", "assignment_id").orderBy(*order)
     return rekeyed.withColumns({
