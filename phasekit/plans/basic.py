@@ -272,7 +272,9 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
     with_current = stitched.join(current, F.col("person_id") == F.col("c_person_id"), "left").withColumn(
         "has_tier", F.col("current_situation").isNotNull()
     )
-    graced = apply_quarter_grace(with_current, plan, ties)
+    # A person with several current tiers has one row per tier: the tier
+    # breaks the tie between them, so which one is first or last is fixed.
+    graced = apply_quarter_grace(with_current, plan, ties + ["current_situation"])
     if business_unit is not None:
         graced = graced.filter(F.col("bu_name") == business_unit)
     report = graced.withColumns({
