@@ -342,3 +342,9 @@ def report_campaign(spark: SparkSession, root: str) -> DataFrame:
 
 def report_phases_v4_rules(spark: SparkSession, root: str) -> DataFrame:
     return _phasing(spark, root, rules="v4")["report"]
+
+
+def report_phases_targets_at_start(spark: SparkSession, root: str) -> DataFrame:
+    """The phasing report with each row reading only the bonus targets in
+    force on its start, as the older report definitions did."""
+    return _phasing(spark, root, targets="at_start")["report"]

@@ -1,6 +1,8 @@
 -- Shared part of the phasing statements: the timeline up to each first-of-
--- state row's neighbours, as the opening WITH list.
-WITH plan AS (
+-- state row's neighbours, as a WITH list that follows a CTE named settings
+-- whose target_join is 'overlap' (every plan-window target of the person) or
+-- 'at_start' (the targets in force on the row's start).
+plan AS (
   SELECT start_date AS ps, end_date AS pe, freeze_date AS fz,
          make_date(year(start_date), 1, 1) AS boy,
          CAST(date_trunc('quarter', start_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS q1e,
@@ -138,7 +140,10 @@ tier_firsts AS (
   SELECT person_id AS h_person_id, situation AS h_situation, min(situation_date) AS h_first
   FROM history GROUP BY 1, 2
 ),
-plan_targets AS (SELECT DISTINCT person_id AS g_person_id, target_rate AS g_target FROM targets),
+plan_targets AS (
+  SELECT DISTINCT person_id AS g_person_id, target_rate AS g_target, start_date AS g_start, end_date AS g_end
+  FROM targets
+),
 people AS (
   SELECT DISTINCT p.person_id AS p_person_id, p.person_number FROM pers p, plan
   WHERE p.effective_start_date <= plan.fz AND plan.fz <= p.effective_end_date
@@ -168,6 +173,8 @@ changes AS (
   LEFT JOIN names n ON n.n_person_id = a.person_id AND n.n_start <= a.t AND a.t <= n.n_end
   LEFT JOIN tier_firsts tf ON tf.h_person_id = a.person_id AND tf.h_first <= a.t AND a.src <> 'situation'
   LEFT JOIN plan_targets g ON g.g_person_id = a.person_id AND a.src <> 'target'
+   AND ((SELECT target_join FROM settings) = 'overlap'
+        OR (g.g_start <= a.t AND a.t <= COALESCE(g.g_end, DATE '4712-12-31')))
   LEFT JOIN freeze_tiers f ON f.f_person_id = a.person_id
   LEFT JOIN orgs d ON d.org_type = 'DEPARTMENT' AND d.org_id = a.organization_id
    AND d.effective_start_date <= a.t AND a.t <= COALESCE(d.effective_end_date, DATE '4712-12-31')

@@ -1,3 +1,4 @@
+WITH settings AS (SELECT 'overlap' AS target_join),
 {_phase_neighbours},
 {_phase_closed},
 {_phase_rekeyed},
