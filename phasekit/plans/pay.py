@@ -42,7 +42,9 @@ def target_rate_history(tables: Tables) -> DataFrame:
     An entry counts when its start lies in both its value interval and its own
     entry interval, and its person exists. The rate stays text, as entered.
     """
-    people = tables.raw("persons").select("person_id")
+    # Each person once: a person has a row per name version (and re-sent
+    # copies), which the distinct combines map-side before the semi-join.
+    people = tables.narrow("persons", ["person_id"])
     ee = tables.get("element_entries")
     start = F.col("effective_start_date")
     return (
