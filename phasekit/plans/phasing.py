@@ -142,7 +142,7 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
         tables.get("salary_history").filter(
             (F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
             & overlaps("date_from", "date_to", plan.start, plan.end)
-        )
+        ).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code")
     )
     return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries)
 

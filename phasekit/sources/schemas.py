@@ -95,6 +95,14 @@ MAY_REPEAT_ROWS = frozenset(
     {"persons", "assignment_versions", "salary_history", "profile_items", "flex_segments"}
 )
 
+# Tables whose repeated rows are whole copies whenever one column is equal:
+# de-duplicating on that column alone equals whole-row de-duplication, and
+# lets Catalyst read only the columns a report uses.
+COPY_KEY = {
+    "salary_history": "salary_id",
+    "profile_items": "profile_item_id",
+}
+
 # The column that closes each effective-dated population table. A NULL there
 # means the version is still open.
 OPEN_END_COLUMN = {

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from phasekit.functions.dates import open_date
 from phasekit.functions.text import blanks_to_null
-from phasekit.sources.schemas import MAY_REPEAT_ROWS, OPEN_END_COLUMN, SCHEMAS
+from phasekit.sources.schemas import COPY_KEY, MAY_REPEAT_ROWS, OPEN_END_COLUMN, SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,8 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Each distinct row once, for tables whose extracts may repeat rows."""
-    return df.distinct() if name in MAY_REPEAT_ROWS else df
+    """Each distinct row once, for tables whose extracts may repeat rows.
+
+    Where equal values of one column mark copies and that column is read,
+    rows are de-duplicated on it alone: the shuffle carries one key, and
+    columns no report reads are pruned from the scan.
+    """
+    if name not in MAY_REPEAT_ROWS:
+        return df
+    key = COPY_KEY.get(name)
+    if key is not None and key in df.columns:
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def clean_table(df: DataFrame, name: str) -> DataFrame:
