@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from phasekit import jobs
 from phasekit.operators.temporal import CAMPAIGN, DEBUG
 from phasekit.plans import context, phasing
-from phasekit.sources.schemas import SCHEMAS
+from phasekit.sources.schemas import COPY_KEY, SCHEMAS
 from phasekit.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -124,6 +124,17 @@ def test_plan_window_filters_reach_the_scan(spark):
     assert "ReadSchema" in scan[0]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(COPY_KEY))
+def test_copy_key_de_duplication_equals_whole_row_de_duplication(spark, folder, name):
+    tables = Tables(spark, data_dir(folder))
+    assert bag(tables.rows(name)) == bag(tables.raw(name).distinct())
+    key = COPY_KEY[name]
+    columns = [key] + [c for c in SCHEMAS[name].fieldNames() if c != key][:2]
+    cleaned = Tables(spark, data_dir(folder), cleaned=True)
+    assert bag(cleaned.narrow(name, columns)) == bag(cleaned.get(name).select(*columns))
+
+
 def write_plans(spark, rows) -> str:
     root = tempfile.mkdtemp(prefix="plans-")
     spark.createDataFrame(rows, SCHEMAS["comp_plans"]).write.parquet(os.path.join(root, "comp_plans.parquet"))
