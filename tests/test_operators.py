@@ -149,6 +149,37 @@ def test_first_per_group_and_flag_latest(versions):
     ]
 
 
+def test_per_key_extremes_match_brute_force_with_null_keys_and_dates(spark):
+    rng = random.Random(7)
+    data = [
+        (rng.choice([None, 1, 2, 3]), rng.choice([None, "x", "y"]),
+         rng.choice([None, D(2020, 1, 1), D(2020, 6, 1), D(2021, 1, 1)]), i % 5)
+        for i in range(300)
+    ]
+    data += data[:40]
+    df = spark.createDataFrame(data, "a long, b string, s date, v long")
+    keys = ["a", "b"]
+    per_key = {}
+    for a, b, s, _ in data:
+        per_key.setdefault((a, b), []).append(s)
+    dated = {k: [s for s in v if s is not None] for k, v in per_key.items()}
+    latest = {k: max(v) for k, v in dated.items() if v}
+    earliest = {k: min(v) for k, v in dated.items() if v}
+    full = sorted(data, key=repr)
+    got = lambda out, *cols: sorted((tuple(r) for r in out.select(*cols).collect()), key=repr)
+    assert got(latest_per_key(df, keys, "s"), "a", "b", "s", "v") == [
+        r for r in full if r[2] is not None and r[2] == latest.get((r[0], r[1]))
+    ]
+    assert got(earliest_per_key(df, keys, "s"), "a", "b", "s", "v") == [
+        r for r in full if r[2] is not None and r[2] == earliest.get((r[0], r[1]))
+    ]
+    flagged = flag_latest(df, keys, "s")
+    assert flagged.columns == df.columns + ["is_latest"]
+    assert got(flagged, "a", "b", "s", "v", "is_latest") == sorted(
+        (r + ("Y" if r[2] is not None and r[2] == latest.get((r[0], r[1])) else "N",) for r in data), key=repr
+    )
+
+
 def test_point_in_time_and_all_prior_joins(spark, versions):
     left = spark.createDataFrame([(1, D(2020, 8, 1)), (1, D(2025, 1, 1)), (2, D(2018, 1, 1)), (4, D(2020, 1, 1))],
                                  "lk long, at date")
