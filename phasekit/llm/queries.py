@@ -7,10 +7,10 @@ spans and sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasekit.llm import copies, packing, pieces
+from phasekit.llm import copies, packing, personal, pieces, secrets
 from phasekit.llm.common import table, tokenizer_file
 
 
@@ -38,3 +38,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of another apart from white space."""
     return copies.mark_copies(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def counted(kinds: list[str]) -> list[Column]:
+    """A column with the number of spans of each kind."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [count(kind) for kind in kinds]
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents. A document is the repository and its source the owner."""
+    forms = [kind for kind, *_ in secrets.FORMS]
+    base = F.filter("spans", lambda span: span["rank"] < len(forms))
+    return secrets.find_secrets(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), *counted(forms),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda span: span["live"])).cast("long").alias("n_live"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    forms = personal.KINDS[:4]
+    base = F.filter("spans", lambda span: span["rank"] < len(forms))
+    return personal.find_personal_data(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), *counted(forms),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
