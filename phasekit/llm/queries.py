@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasekit.llm import copies, packing, personal, pieces, secrets
+from phasekit.llm import chat, copies, languages, packing, personal, pieces, secrets, warc
 from phasekit.llm.common import table, tokenizer_file
 
 
@@ -66,3 +66,32 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal.find_personal_data(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), *counted(forms),
         F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, by a model that saw two thirds of the labels."""
+    docs = table(spark, folder, "documents")
+    model = languages.learn(docs.where(~languages.held_out("doc_id")), "doc_id", "text", "lang")
+    return languages.identify(docs, model).select(
+        F.col("id").alias("doc_id"), languages.held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back from their format."""
+    rows = chat.read_back(chat.format_conversations(turns, tokenizer_file("byte_bpe_50k.json")))
+    turn = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.array_join("trained_texts", "")
+    return rows.select(
+        F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turn, ""), 256).alias("turns_sha256"),
+        F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def archived_records(spark: SparkSession, archives: str) -> DataFrame:
+    """Type, size and digest of every page record in a folder of archives whose
+    record ids end in a page number."""
+    number = "[0-9-]+(?=>$)"
+    return warc.read_archives(spark, archives).where(F.col("record_type").isin("response", "revisit")).select(
+        F.regexp_extract("record_id", number, 0).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.regexp_extract("refers_to", number, 0).cast("long").alias("refers_to"))
