@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasekit.llm import chat, copies, languages, packing, personal, pieces, secrets, warc
+from phasekit.llm import chat, copies, languages, near_copies, packing, personal, pieces, secrets, warc
 from phasekit.llm.common import table, tokenizer_file
 
 
@@ -95,3 +95,9 @@ def archived_records(spark: SparkSession, archives: str) -> DataFrame:
     return warc.read_archives(spark, archives).where(F.col("record_type").isin("response", "revisit")).select(
         F.regexp_extract("record_id", number, 0).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.regexp_extract("refers_to", number, 0).cast("long").alias("refers_to"))
+
+
+def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles."""
+    return near_copies.group_near_copies(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
