@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from phasekit.llm.common import in_slices, whole
 
@@ -204,16 +205,15 @@ def labeller(box: Box) -> Labeller:
 
 def identify(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id``, ``lang``, ``score`` (its mean probability over
-    the words, 0 to 1) and ``shares``, the same mean for each of the model's
-    languages, which shows mixed texts.
+    the words, 0 to 1), ``shares``, the same mean for each of the model's
+    languages, which shows mixed texts, and ``row``, the input row.
 
     Texts that are null or have no letter, and all texts without a model, are
-    ``und`` with score 0. Only the text decides; other columns are not read.
+    ``und`` with score 0. Only the text decides.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"), F.struct(docs.columns).alias("row"))
     if model is None:
-        return rows.select("id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<double>").alias("shares"))
+        return rows.select("id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<double>").alias("shares"), "row")
     box = Box(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,6 +223,8 @@ def identify(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_
             lang = [UNKNOWN if m is None else model.languages[int(m.argmax())] for m in means]
             score = [0.0 if m is None else min(1.0, float(m.max())) for m in means]
             shares = pa.array([[] if m is None else m.tolist() for m in means], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang), pa.array(score), shares], names=["id", "lang", "score", "shares"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang), pa.array(score), shares, batch.column(2)],
+                                             names=["id", "lang", "score", "shares", "row"])
 
-    return rows.mapInArrow(run, f"id {kind}, lang string, score double, shares array<double>")
+    made = StructType.fromDDL("lang string, score double, shares array<double>")
+    return rows.mapInArrow(run, StructType([rows.schema["id"], *made, rows.schema["row"]]))

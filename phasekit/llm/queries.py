@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasekit.llm import chat, copies, languages, near_copies, packing, personal, pieces, secrets, warc
+from phasekit.llm import chat, copies, languages, near_copies, packing, personal, pieces, secrets, vectors, warc
 from phasekit.llm.common import table, tokenizer_file
 
 
@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of all documents, by a model that saw two thirds of the labels."""
     docs = table(spark, folder, "documents")
     model = languages.learn(docs.where(~languages.held_out("doc_id")), "doc_id", "text", "lang")
-    return languages.identify(docs, model).select(
+    return languages.identify(docs.select("doc_id", "text"), model).select(
         F.col("id").alias("doc_id"), languages.held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
@@ -101,3 +101,10 @@ def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_copies.group_near_copies(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.9 or more, and their components."""
+    return vectors.link_vectors(table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
