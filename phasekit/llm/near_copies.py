@@ -8,8 +8,8 @@ the least similarity of 0.75 differ in 16 values on average, and in more than 31
 about once in 100,000 pairs.
 
 A key that many documents share is not turned into all its pairs. The documents
-under a key are first compared with one of them, and components are formed from
-the links that the full shingle sets confirm. Only what is left under a key in
+under a key are first compared with the most central of them, and components are
+formed from the links that the full shingle sets confirm. Only what is left under a key in
 different components is then compared pair by pair, after a bit sketch has
 ruled out nearly all unlike pairs.
 """
@@ -144,13 +144,17 @@ def with_components(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def compare_with_one(rows: DataFrame) -> DataFrame:
-    """For each component under a key with others, its least document and that of the
-    key's first component: one pair for each such document."""
-    parts = rows.groupBy("key", "component").agg(F.min(F.struct("id", "s0", "s1")).alias("one"))
-    first = cut(parts.groupBy("key").agg(F.min(F.struct("component", "one")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    pairs = parts.join(first, "key").where((F.col("component") != F.col("first.component")) & close("first.one", "one"))
-    return pairs.groupBy(F.col("one.id").alias("b")).agg(F.min("first.one.id").alias("a"))
+def compare_with_one(rows: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """For each component under a key with others, its most central document and that
+    of the whole key: one pair for each such document, not yet tried."""
+    one = F.struct("weight", "id", "s0", "s1")
+    parts = rows.groupBy("key", "component").agg(F.max(one).alias("one"))
+    first = cut(parts.groupBy("key").agg(F.max(F.struct("one", "component")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    pairs = parts.join(first, "key").where((F.col("component") != F.col("first.component")) & close("first.one", "one")).select(
+        F.col("first.one.id").alias("a"), F.col("one.id").alias("b"), F.col("first.one.weight").alias("weight"))
+    if tried is not None:
+        pairs = pairs.join(tried, ["a", "b"], "left_anti")
+    return pairs.groupBy("b").agg(F.max_by("a", F.struct("weight", "a")).alias("a")).select("a", "b")
 
 
 def compare_rest(rows: DataFrame) -> DataFrame:
@@ -179,14 +183,19 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = cut(signed.where("n_shingles > 0").groupBy("same").agg(
         F.min(F.struct("id", "s0", "s1", "keys")).alias("one")).select("same", "one.*"))
     rows = classes.select("id", "s0", "s1", F.explode("keys").alias("key"))
-    shared = cut(rows.groupBy("key").count().where("count > 1").select("key"))
+    shared = cut(rows.groupBy("key").count().where("count > 1"))
     rows = cut(rows.join(shared, "key"))
+    # Copies of one original keep most of its values, each losing others. So the
+    # original has the fullest keys, and is the one to compare them with.
+    rows = cut(rows.join(rows.groupBy("id").agg(F.sum("count").alias("weight")), "id").drop("count"))
     texts = cut(docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
                 .join(rows.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
-    links = None
+    links = tried = None
     for _ in range(TURNS):
-        new = cut(confirmed(compare_with_one(with_components(rows, links)), texts))
+        pairs = cut(compare_with_one(with_components(rows, links), tried))
+        tried = pairs if tried is None else tried.union(pairs)
+        new = cut(confirmed(pairs, texts))
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
