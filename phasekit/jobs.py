@@ -147,7 +147,8 @@ def select_cohort(
     tables = _tables(spark, root)
     plan = _plan(tables)
     freeze = profiles.freeze_situation(profiles.situation_history(tables, plan))
-    return workforce.select_cohort(tables, freeze, business_units, situation_groups, person_pattern)
+    return context.only_if_found(
+        workforce.select_cohort(tables, freeze, business_units, situation_groups, person_pattern), plan)
 
 
 def cohort_assignment_versions(spark: SparkSession, root: str) -> DataFrame:

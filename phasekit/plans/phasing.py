@@ -45,7 +45,7 @@ from phasekit.functions.dates import open_date, overlaps, presence_days, valid_o
 from phasekit.operators.temporal import DEBUG, check_mode, keep_for_mode
 from phasekit.plans import pay, profiles, workforce
 from phasekit.plans.context import Plan, only_if_found, resolve_plan
-from phasekit.sources.loads import materialize, shared
+from phasekit.sources.loads import materialize
 from phasekit.sources.tables import Tables
 
 TRANSFER_IN = "MIG"
@@ -124,25 +124,27 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
         raise ValueError(f"unknown target join {params.targets!r}")
     plan = resolve_plan(tables, params.plan_name, params.period_name)
     # Each input below is read by several of the four change sources and by
-    # the enrichment joins. Persisting it means its de-duplication shuffle
-    # and semi-joins run once, not once per reader.
-    history = shared(profiles.situation_history(tables, plan))
+    # the enrichment joins. Written to the shared folder, its de-duplication
+    # shuffle and semi-joins run once, not once per reader. Spark's cache would
+    # do so too, but it knows tables by their path alone and would serve the
+    # next run old rows after an extract is replaced.
+    history = materialize(profiles.situation_history(tables, plan), "history")
     freeze = profiles.freeze_situation(history)
-    cohort = shared(
+    cohort = materialize(
         workforce.select_cohort(tables, freeze, params.business_units, params.situation_groups,
-                                params.person_pattern)
+                                params.person_pattern), "cohort"
     )
-    targets = shared(
-        pay.target_rate_history(tables).filter(overlaps("start_date", "end_date", plan.start, plan.end))
+    targets = materialize(
+        pay.target_rate_history(tables).filter(overlaps("start_date", "end_date", plan.start, plan.end)), "targets"
     )
-    versions = shared(
-        workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi")
+    versions = materialize(
+        workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi"), "versions"
     )
-    salaries = shared(
+    salaries = materialize(
         tables.get("salary_history").filter(
             (F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
             & overlaps("date_from", "date_to", plan.start, plan.end)
-        ).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code")
+        ).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"), "salaries"
     )
     return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries)
 
@@ -525,13 +527,7 @@ def build_phases(inputs: PhasingInputs) -> dict[str, DataFrame]:
     """Every stage of a run, by name, for inspection or reuse."""
     plan = inputs.plan
     changed = changes(inputs)
-    timeline = merge_timeline(inputs, changed)
-    merged = materialize(timeline, "timeline")
-    if merged is not timeline:
-        # The timeline is on durable storage; of the shared inputs only the
-        # cohort is read after it, so the others leave executor storage now.
-        for df in (inputs.history, inputs.targets, inputs.versions, inputs.salaries):
-            df.unpersist()
+    merged = materialize(merge_timeline(inputs, changed), "timeline")
     context = timeline_context(merged)
     corrected = correct_dates(context, plan)
     first = first_per_state_phases(corrected, plan)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from phasekit.sources.tables import clean_table, read_table
@@ -49,13 +48,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Marks an intermediate result that several later joins read: it is
-    computed once, kept in executor memory with spill to local disk, and
-    recomputed from its lineage if an executor holding part of it is lost."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def load_table(spark: SparkSession, root: str, name: str, out_dir: str | None = None) -> DataFrame:
     """Cleans one extract and writes it to a new folder under ``out_dir``
     (default: :func:`shared_dir`); returns the written table."""

@@ -101,14 +101,18 @@ def test_phases_are_numbered_without_a_shuffle_of_their_own(spark):
     assert "rate_from" in joins[0], text
 
 
-def test_written_timeline_releases_the_inputs_only_it_reads(spark):
-    tables = Tables(spark, data_dir(SMALL), cleaned=True)
-    inputs = phasing.phasing_inputs(tables)
-    before = bag(phasing.build_phases(inputs)["report"])
-    for df in (inputs.history, inputs.targets, inputs.versions, inputs.salaries):
-        assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
-    assert inputs.cohort.storageLevel.useMemory
-    assert bag(report(spark)) == before
+def test_a_replaced_extract_gives_new_phases(spark, tmp_path):
+    folder = str(tmp_path)
+    for name in SCHEMAS:
+        os.symlink(os.path.join(data_dir(SMALL), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    versions = os.path.join(folder, "assignment_versions.parquet")
+    os.remove(versions)
+    every = spark.read.parquet(os.path.join(data_dir(SMALL), "assignment_versions.parquet"))
+    every.where("person_id % 2 = 0").write.parquet(versions)
+    few = jobs.report_phases(spark, folder).count()
+    every.write.mode("overwrite").parquet(versions)
+    assert few < jobs.report_phases(spark, folder).count() == report(spark).count()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_plan_window_filters_reach_the_scan(spark):
@@ -158,3 +162,8 @@ def test_no_matching_plan_empties_downstream_reports(spark):
     plan = context.resolve_plan(tables)
     assert not plan.found
     assert jobs.plan_window(spark, root).count() == 0
+    for name in SCHEMAS:
+        if name != "comp_plans":
+            os.symlink(os.path.join(data_dir(SMALL), f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    for job in (jobs.select_cohort, jobs.cohort_assignment_versions, jobs.report_phases):
+        assert job(spark, root).count() == 0
