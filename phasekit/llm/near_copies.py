@@ -9,9 +9,9 @@ about once in 100,000 pairs.
 
 A key that many documents share is not turned into all its pairs. The documents
 under a key are first compared with the most central of them, and components are
-formed from the links that the full shingle sets confirm. Only what is left under a key in
-different components is then compared pair by pair, after a bit sketch has
-ruled out nearly all unlike pairs.
+formed from the links that the full shingle sets confirm. Only what is left under
+a key in different components is then compared pair by pair, after a bit sketch
+has ruled out most unlike pairs.
 """
 
 from __future__ import annotations
