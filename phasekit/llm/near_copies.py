@@ -10,13 +10,16 @@ about once in 100,000 pairs.
 A key that many documents share is not turned into all its pairs. The documents
 under a key are first compared with the most central of them, and components are
 formed from the links that the full shingle sets confirm. Only what is left under
-a key in different components is then compared pair by pair, after a bit sketch
-has ruled out most unlike pairs.
+a key in different components is then compared pair by pair. Two sketches rule out
+most unlike pairs inside that join: bits of MinHash values, and the parity of the
+shingles in each of 512 cells. Cells that differ in parity are never more than the
+shingles that only one of two documents has, so this second test loses no link.
 """
 
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +40,10 @@ CHUNKS, CHUNK = 16, 4
 SKETCH, SKETCH_DISTANCE = 128, 36
 #: Turns of comparing with one document under each key; pairs left are compared anyway.
 TURNS = 3
+#: Cells of the parity sketch, 64 to a column. It tells documents of up to about
+#: 900 shingles apart; longer ones rely on the first sketch.
+CELLS = 512
+PARITY = [f"p{k}" for k in range(CELLS // 64)]
 
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -85,8 +92,16 @@ def sketches(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=0).T.copy().view(np.int64)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether each cell holds an odd number of shingles, packed into 64-bit numbers."""
+    cells = np.concatenate(sets) >> np.uint64(64 - CELLS.bit_length() + 1)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    counts = np.bincount(owner * CELLS + cells.astype(np.int64), minlength=len(sets) * CELLS)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(len(sets), CELLS), axis=1).view(np.int64)
+
+
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``same`` (equal for equal sets), ``keys`` and the sketch (``s0``, ``s1``)."""
+    """``id``, ``n_shingles``, ``same`` (equal for equal sets), ``keys`` and the sketches (``s0``, ``s1`` and ``PARITY``)."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,20 +109,20 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             sets = [shingles(text) for text in batch.column(1).to_pylist()]
             full = np.array([k for k, x in enumerate(sets) if len(x)], int)
             keys: list = [None] * len(sets)
-            sketch = np.zeros((len(sets), 2), np.int64)
+            sketch = np.zeros((len(sets), 2 + len(PARITY)), np.int64)
             if len(full):
                 least = signatures([sets[k] for k in full])
-                sketch[full] = sketches(least)
+                sketch[full] = np.hstack([sketches(least), parities([sets[k] for k in full])])
                 for k, own in zip(full, chunk_keys(least), strict=True):
                     keys[k] = own
             same = [xxhash.xxh3_128_digest(x.tobytes()) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(same, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketch[:, 0]), pa.array(sketch[:, 1])],
-                names=["id", "n_shingles", "same", "keys", "s0", "s1"])
+                 pa.array(keys, pa.list_(pa.int64())), *map(pa.array, np.ascontiguousarray(sketch.T))],
+                names=["id", "n_shingles", "same", "keys", "s0", "s1", *PARITY])
 
     return docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text")).mapInArrow(
-        run, f"id {kind}, n_shingles long, same binary, keys array<long>, s0 long, s1 long")
+        run, f"id {kind}, n_shingles long, same binary, keys array<long>, s0 long, s1 long, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 @functools.lru_cache(maxsize=256)
@@ -133,9 +148,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def different_bits(left: str, right: str, columns: Iterable[str]) -> Column:
+    bits = [F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in columns]
+    return functools.reduce(operator.add, bits)
+
+
 def close(left: str, right: str) -> Column:
-    bits = [F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in ("s0", "s1")]
-    return bits[0] + bits[1] <= SKETCH_DISTANCE
+    return different_bits(left, right, ("s0", "s1")) <= SKETCH_DISTANCE
+
+
+def may_link(left: str, right: str) -> Column:
+    """False only where the sizes or the parities show that a pair is no link: a
+    link leaves at most (100 - LEAST) / (100 + LEAST) of both sizes unshared."""
+    both = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    apart = F.greatest(different_bits(left, right, PARITY), F.abs(F.col(f"{left}.n_shingles") - F.col(f"{right}.n_shingles")))
+    return apart * (100 + LEAST) <= both * (100 - LEAST)
 
 
 def with_components(rows: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -157,16 +184,17 @@ def compare_with_one(rows: DataFrame, tried: DataFrame | None) -> DataFrame:
     return pairs.groupBy("b").agg(F.max_by("a", F.struct("weight", "a")).alias("a")).select("a", "b")
 
 
-def compare_rest(rows: DataFrame) -> DataFrame:
+def compare_rest(rows: DataFrame, sketched: DataFrame) -> DataFrame:
     """All pairs under a key that are in different components and have close
     sketches. The key's largest component is not compared with itself."""
     sizes = rows.groupBy("key", "component").count()
     largest = cut(sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    mixed = cut(rows.join(largest.select("key", F.col("top.component").alias("top")), "key"))
+    mixed = rows.join(largest.select("key", F.col("top.component").alias("top")), "key")
+    mixed = cut(mixed.join(sketched.select("id", "n_shingles", *PARITY), "id"))
     few = mixed.where("component != top").alias("x")
     once = (F.col("y.component") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))
     apart = F.col("x.component") != F.col("y.component")
-    return few.join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & close("x", "y")).select(
+    return few.join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & close("x", "y") & may_link("x", "y")).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
@@ -181,7 +209,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = cut(sign(docs, id_col, text_col))
     # Equal sets are one document from here on, however many rows have them.
     classes = cut(signed.where("n_shingles > 0").groupBy("same").agg(
-        F.min(F.struct("id", "s0", "s1", "keys")).alias("one")).select("same", "one.*"))
+        F.min(F.struct("id", "n_shingles", "s0", "s1", *PARITY, "keys")).alias("one")).select("same", "one.*"))
     rows = classes.select("id", "s0", "s1", F.explode("keys").alias("key"))
     shared = cut(rows.groupBy("key").count().where("count > 1"))
     rows = cut(rows.join(shared, "key"))
@@ -199,7 +227,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
-    rest = confirmed(compare_rest(with_components(rows, links)), texts)
+    rest = confirmed(compare_rest(with_components(rows, links), classes), texts)
     found = components(rest if links is None else links.union(rest))
 
     classes = cut(classes.select("same", "id").join(found, "id", "left").select("same", F.coalesce("component", "id").alias("component")))
