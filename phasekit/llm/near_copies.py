@@ -38,8 +38,6 @@ CHUNKS, CHUNK = 16, 4
 #: Bits of the sketch, and how many may differ: 16 do on average at the least
 #: similarity, more than 36 about once in a million pairs.
 SKETCH, SKETCH_DISTANCE = 128, 36
-#: Turns of comparing with one document under each key; pairs left are compared anyway.
-TURNS = 3
 #: Cells of the parity sketch, 64 to a column. It tells documents of up to about
 #: 900 shingles apart; longer ones rely on the first sketch.
 CELLS = 512
@@ -165,23 +163,16 @@ def may_link(left: str, right: str) -> Column:
     return apart * (100 + LEAST) <= both * (100 - LEAST)
 
 
-def with_components(rows: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return rows.withColumn("component", F.col("id"))
+def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def compare_with_one(rows: DataFrame, tried: DataFrame | None) -> DataFrame:
-    """For each component under a key with others, its most central document and that
-    of the whole key: one pair for each such document, not yet tried."""
-    one = F.struct("weight", "id", "s0", "s1")
-    parts = rows.groupBy("key", "component").agg(F.max(one).alias("one"))
-    first = cut(parts.groupBy("key").agg(F.max(F.struct("one", "component")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    pairs = parts.join(first, "key").where((F.col("component") != F.col("first.component")) & close("first.one", "one")).select(
-        F.col("first.one.id").alias("a"), F.col("one.id").alias("b"), F.col("first.one.weight").alias("weight"))
-    if tried is not None:
-        pairs = pairs.join(tried, ["a", "b"], "left_anti")
-    return pairs.groupBy("b").agg(F.max_by("a", F.struct("weight", "a")).alias("a")).select("a", "b")
+def compare_with_one(rows: DataFrame) -> DataFrame:
+    """Pairs each document with the most central one under one of its keys."""
+    first = rows.groupBy("key").agg(F.max(F.struct("weight", "id", "s0", "s1")).alias("first"))
+    pairs = rows.alias("one").join(first, "key").where((F.col("one.id") != F.col("first.id")) & close("first", "one"))
+    return pairs.groupBy(F.col("one.id").alias("b")).agg(
+        F.max(F.struct("first.weight", "first.id")).alias("first")).select(F.col("first.id").alias("a"), "b")
 
 
 def compare_rest(rows: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -210,25 +201,19 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Equal sets are one document from here on, however many rows have them.
     classes = cut(signed.where("n_shingles > 0").groupBy("same").agg(
         F.min(F.struct("id", "n_shingles", "s0", "s1", *PARITY, "keys")).alias("one")).select("same", "one.*"))
-    rows = classes.select("id", "s0", "s1", F.explode("keys").alias("key"))
+    rows = classes.select("id", F.explode("keys").alias("key"))
     shared = cut(rows.groupBy("key").count().where("count > 1"))
     rows = cut(rows.join(shared, "key"))
     # Copies of one original keep most of its values, each losing others. So the
     # original has the fullest keys, and is the one to compare them with.
-    rows = cut(rows.join(rows.groupBy("id").agg(F.sum("count").alias("weight")), "id").drop("count"))
+    weights = rows.groupBy("id").agg(F.sum("count").alias("weight")).join(classes.select("id", "s0", "s1"), "id")
+    rows = cut(rows.drop("count").join(weights, "id"))
     texts = cut(docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
                 .join(rows.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
-    links = tried = None
-    for _ in range(TURNS):
-        pairs = cut(compare_with_one(with_components(rows, links), tried))
-        tried = pairs if tried is None else tried.union(pairs)
-        new = cut(confirmed(pairs, texts))
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-    rest = confirmed(compare_rest(with_components(rows, links), classes), texts)
-    found = components(rest if links is None else links.union(rest))
+    links = cut(confirmed(compare_with_one(rows), texts))
+    rest = confirmed(compare_rest(with_components(rows.drop("weight"), links), classes), texts)
+    found = components(links.union(rest))
 
     classes = cut(classes.select("same", "id").join(found, "id", "left").select("same", F.coalesce("component", "id").alias("component")))
     return signed.select("id", "n_shingles", "same").join(classes, "same", "left").select(
