@@ -1,7 +1,7 @@
 """Date column expressions shared by the reports.
 
 All of them are native Spark expressions, so they stay inside whole-stage
-code generation. Effective-dated versions are valid over a closed day
+code generation, and conditions test plain columns, so that scans can apply them. Effective-dated versions are valid over a closed day
 interval, and an end of 4712-12-31 (``OPEN``) means the version never ends.
 """
 
@@ -27,13 +27,14 @@ def end_or_open(end: Column | str) -> Column:
 
 def valid_on(at: Column | str, start: Column | str, end: Column | str) -> Column:
     """True when ``at`` lies in the closed interval [start, end], NULL end open."""
-    at = _c(at)
-    return (_c(start) <= at) & (at <= end_or_open(end))
+    at, end = _c(at), _c(end)
+    return (_c(start) <= at) & (end.isNull() | (at <= end))
 
 
 def overlaps(start: Column | str, end: Column | str, lo, hi) -> Column:
     """True when [start, end] touches the window [lo, hi]; a NULL end is open."""
-    return (_c(start) <= _lit(hi)) & (end_or_open(end) >= _lit(lo))
+    end = _c(end)
+    return (_c(start) <= _lit(hi)) & (end.isNull() | (end >= _lit(lo)))
 
 
 def quarter_start(d: Column | str) -> Column:

@@ -179,29 +179,28 @@ def last_running(df: DataFrame, name: str, value: str, keys: Sequence[str], orde
     return df.withColumn(name, F.last(value).over(w))
 
 
-def lead_global(df: DataFrame, name: str, value: str, order: Sequence[str], buckets: int = 200) -> DataFrame:
+def lead_global(df: DataFrame, name: str, value: str, order: Sequence[str], bucket: Column) -> DataFrame:
     """The next row's ``value`` over the whole table in ``order`` (a total
     order of ascending columns), without a window over one partition.
 
-    Rows are range-partitioned on ``order`` into at most ``buckets`` ranges;
-    a window per range gives the next value inside it, and each range's last
-    row takes the first value of the next non-empty range. Those first values
-    are one row per range, so the step that links ranges handles at most
-    ``buckets`` rows.
+    ``bucket`` cuts the order into ranges: an expression that never falls along
+    ``order`` and takes few values, such as the month of a leading date. A
+    window per range gives the next value inside it, and each range's last row
+    takes the first value of the next range. Ranges come from the rows alone,
+    so every evaluation of the plan, also after a lost executor, agrees on them.
     """
-    keys = [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(buckets, *keys).withColumn("_range", F.spark_partition_id())
-    w = Window.partitionBy("_range").orderBy(*keys)
-    within = ranged.withColumns({"_next": F.lead(value).over(w), "_pos": F.row_number().over(w)})
+    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    within = df.withColumn("_range", bucket).withColumns({
+        "_next": F.lead(value).over(w), "_pos": F.row_number().over(w), "_last": F.lead(F.lit(1)).over(w).isNull(),
+    })
     firsts = within.filter(F.col("_pos") == 1).select("_range", F.col(value).alias("_first"))
-    linked = firsts.withColumn(
-        "_following", F.lead("_first").over(Window.orderBy("_range"))
-    ).select("_range", "_following")
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    out = within.withColumn("_last", is_last).join(F.broadcast(linked), "_range")
+    linked = firsts.select(
+        F.col("_range").alias("_of"), F.lead("_first").over(Window.orderBy(F.col("_range").asc_nulls_last())).alias("_following")
+    )
+    out = within.join(linked, F.col("_range").eqNullSafe(F.col("_of")), "left")
     return out.withColumn(
         name, F.when(F.col("_last"), F.col("_following")).otherwise(F.col("_next"))
-    ).drop("_range", "_next", "_pos", "_last", "_following")
+    ).drop("_range", "_of", "_next", "_pos", "_last", "_following")
 
 
 def newest_first_number(

@@ -104,7 +104,9 @@ def stitch_intervals(tables: Tables, plan: Plan) -> DataFrame:
 def apply_quarter_grace(df: DataFrame, plan: Plan, tie_breakers: list[str]) -> DataFrame:
     """Stretches transfers to the calendar year on stitched phases.
 
-    ``df`` carries ``start_c``, ``end_c``, ``reason_code`` and ``has_tier``.
+    ``df`` carries ``effective_start_date``, ``start_c``, ``end_c``,
+    ``reason_code`` and ``has_tier``. A transfer in counts by the phase's own
+    start, not the clamped one: a transfer of an earlier year stays as it is.
     The person's first and last phase are taken in the stitching order.
     Adds ``start_adjusted`` and ``end_adjusted``.
     """
@@ -117,7 +119,8 @@ def apply_quarter_grace(df: DataFrame, plan: Plan, tie_breakers: list[str]) -> D
     out = df.withColumns({"_first": first, "_last": last})
     return out.withColumns({
         "start_adjusted": F.when(
-            no_tier & F.col("_first") & (reason == TRANSFER_IN) & (F.col("start_c") <= F.lit(b["q1_end"])),
+            no_tier & F.col("_first") & (reason == TRANSFER_IN)
+            & F.col("effective_start_date").between(F.lit(b["year_start"]), F.lit(b["q1_end"])),
             F.lit(b["year_start"]),
         ).otherwise(F.col("start_c")),
         "end_adjusted": F.when(

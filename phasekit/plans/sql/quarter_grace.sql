@@ -56,7 +56,8 @@ c AS (
 ),
 g AS (
   SELECT c.*,
-         CASE WHEN NOT has_tier AND n_first = 1 AND reason_code = 'MIG' AND start_c <= plan.q1_end
+         CASE WHEN NOT has_tier AND n_first = 1 AND reason_code = 'MIG'
+                  AND effective_start_date BETWEEN plan.year_start AND plan.q1_end
               THEN plan.year_start ELSE start_c END AS start_adjusted,
          CASE WHEN NOT has_tier AND n_last = 1 AND reason_code = 'MOG' AND end_c >= plan.q3_end
               THEN plan.year_end ELSE end_c END AS end_adjusted

@@ -161,7 +161,8 @@ ranked AS (
 ),
 graced AS (
   SELECT r.*,
-         CASE WHEN NOT r.has_tier AND r.is_first AND r.reason_code = 'MIG' AND r.start_c <= p.q1_end
+         CASE WHEN NOT r.has_tier AND r.is_first AND r.reason_code = 'MIG'
+                  AND r.effective_start_date BETWEEN p.year_start AND p.q1_end
               THEN p.year_start ELSE r.start_c END AS start_adjusted,
          CASE WHEN NOT r.has_tier AND r.is_last AND r.reason_code = 'MOG' AND r.end_c >= p.q3_end
               THEN p.year_end ELSE r.end_c END AS end_adjusted

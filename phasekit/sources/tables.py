@@ -27,8 +27,17 @@ from phasekit.sources.schemas import COPY_KEY, MAY_REPEAT_ROWS, OPEN_END_COLUMN,
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads ``{root}/{name}.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Reads ``{root}/{name}.parquet`` with the table's declared schema.
+
+    Fails if the file lacks a declared column or holds it with another type,
+    which Spark would otherwise read as NULL or fail on much later.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    wrong = [field.name for field in SCHEMAS[name] if found.get(field.name) != field.dataType]
+    if wrong:
+        raise ValueError(f"{path}: columns missing or of another type: {', '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:

@@ -35,6 +35,8 @@ from phasekit.operators.temporal import (
     unpivot_slots,
 )
 from phasekit.sources.loads import export
+from phasekit.sources.schemas import SCHEMAS
+from phasekit.sources.tables import read_table
 
 D = dt.date
 
@@ -242,11 +244,12 @@ def test_lead_global_matches_one_window(spark, n, buckets):
     rnd = random.Random(n)
     data = [(i, rnd.randint(0, 50), rnd.choice([None, "x", "y", str(i)])) for i in range(n)]
     df = spark.createDataFrame(data, "id long, g int, v string")
-    got = {r.id: r.nxt for r in lead_global(df, "nxt", "v", ["g", "id"], buckets).collect()}
+    bucket = F.floor(F.col("g") * buckets / 51)
+    got = {r.id: r.nxt for r in lead_global(df, "nxt", "v", ["g", "id"], bucket).collect()}
     ordered = sorted(data, key=lambda t: (t[1], t[0]))
     want = {t[0]: (ordered[i + 1][2] if i + 1 < len(ordered) else None) for i, t in enumerate(ordered)}
     assert got == want
-    plan = lead_global(df, "nxt", "v", ["g", "id"], buckets)._jdf.queryExecution().executedPlan().toString()
+    plan = lead_global(df, "nxt", "v", ["g", "id"], bucket)._jdf.queryExecution().executedPlan().toString()
     big_single = [line for line in plan.splitlines() if "SinglePartition" in line]
     # Only the one-row-per-range step may run in a single partition.
     assert len(big_single) <= 1
@@ -256,3 +259,10 @@ def test_window_helpers_do_not_mix_keys(spark):
     df = spark.createDataFrame([Row(k=1, s=D(2020, 1, 1)), Row(k=2, s=D(2021, 1, 1))])
     w = Window.partitionBy("k")
     assert df.select(F.max("s").over(w).alias("m")).count() == 2
+
+
+def test_a_renamed_column_fails_at_read_time(spark, tmp_path):
+    made = spark.createDataFrame([], SCHEMAS["comp_plans"]).withColumnRenamed("freeze_date", "frozen")
+    made.write.parquet(f"{tmp_path}/comp_plans.parquet")
+    with pytest.raises(ValueError, match="freeze_date"):
+        read_table(spark, str(tmp_path), "comp_plans")
