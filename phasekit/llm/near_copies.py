@@ -163,6 +163,23 @@ def may_link(left: str, right: str) -> Column:
     return apart * (100 + LEAST) <= both * (100 - LEAST)
 
 
+def values(keys: Column) -> Column:
+    """The four 16-bit values of each chunk in one number, put together from a document's keys."""
+    return F.transform(F.sequence(F.lit(0), F.lit(CHUNKS - 1)), lambda chunk: F.shiftleft(
+        keys[chunk * CHUNK + CHUNK - 1], 16).bitwiseOR(keys[chunk * CHUNK].bitwiseAND(F.lit(0xFFFF))))
+
+
+def first_shared_key(left: str, right: str) -> Column:
+    """The number, from 1, of the first key that two documents share."""
+
+    def shared(chunk: Column) -> Column:
+        left_out = [F.shiftleft(F.lit(0xFFFF).cast("long"), 16 * (CHUNK - 1 - k)) for k in range(CHUNK)]
+        return F.array(*[chunk.bitwiseAND(F.bitwise_not(value)) == 0 for value in left_out])
+
+    apart = F.zip_with(f"{left}.values", f"{right}.values", lambda a, b: a.bitwiseXOR(b))
+    return F.array_position(F.flatten(F.transform(apart, shared)), True)
+
+
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
@@ -177,16 +194,18 @@ def compare_with_one(rows: DataFrame) -> DataFrame:
 
 def compare_rest(rows: DataFrame, sketched: DataFrame) -> DataFrame:
     """All pairs under a key that are in different components and have close
-    sketches. The key's largest component is not compared with itself."""
+    sketches. The key's largest component is not compared with itself, and a pair
+    with several common keys comes from the first of them alone."""
     sizes = rows.groupBy("key", "component").count()
     largest = cut(sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     mixed = rows.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    mixed = cut(mixed.join(sketched.select("id", "n_shingles", *PARITY), "id"))
+    mixed = cut(mixed.join(sketched.select("id", "n_shingles", *PARITY, values(F.col("keys")).alias("values")), "id"))
     few = mixed.where("component != top").alias("x")
     once = (F.col("y.component") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))
     apart = F.col("x.component") != F.col("y.component")
-    return few.join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & close("x", "y") & may_link("x", "y")).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    first = F.shiftrightunsigned("x.key", 16 * (CHUNK - 1)) + 1 == first_shared_key("x", "y")
+    return few.join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & once & close("x", "y") & may_link("x", "y") & first).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
