@@ -11,6 +11,8 @@ through that record.
 from __future__ import annotations
 
 import functools
+import itertools
+import re
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -25,6 +27,9 @@ from phasekit.llm.common import in_slices, whole
 
 SPACE = "▁"
 USER_DEFINED, BYTE = 4, 6
+WORD = re.compile(" +[^ ]*")
+#: Characters of the words whose ids a Python worker remembers.
+KNOWN_CHARACTERS = 4_000_000
 
 
 class CharacterMap:
@@ -107,16 +112,39 @@ class Encoder:
             1 if p.type == BYTE else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces
         ], np.int64)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids with the end id, and the source bytes where each piece starts and ends."""
-        ids = np.array(self.library.encode(text), np.int64)
-        sizes = self.bytes[ids]
-        if (unknown := ids == self.unknown).any():
-            pieces = self.library.encode(text, out_type=str)
-            sizes[unknown] = [len(pieces[k].replace(SPACE, " ").encode()) for k in np.flatnonzero(unknown)]
-        at, ends = self.align.starts(text), np.cumsum(sizes)
-        starts, ends = at[ends - sizes], at[ends]
-        return np.append(ids, self.end), np.append(starts, at[-1]), np.append(ends, at[-1])
+        #: Whether no piece spans the start of a word, so that words can be encoded one by one.
+        self.by_word = self.align.prefix and not self.align.squeeze and not self.align.map.units and (
+            self.library.piece_to_id(SPACE) != self.unknown) and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The library's ids of each text. Where the model allows it, each word is
+        encoded once and then remembered."""
+        if not self.by_word or any(SPACE in text for text in texts):
+            return [np.array(ids, np.int32) for ids in self.library.encode(texts, num_threads=1)]
+        if self.characters > KNOWN_CHARACTERS:
+            self.known.clear()
+            self.characters = 0
+        words = [WORD.findall(f" {text}") if text else [] for text in texts]
+        new = list(set(itertools.chain.from_iterable(words)).difference(self.known))
+        self.characters += sum(map(len, new))
+        # The library puts a space before what it encodes, but gives nothing for an empty text.
+        made = self.library.encode([word[1:] for word in new], num_threads=1)
+        lone = [self.library.piece_to_id(SPACE)]
+        self.known.update((word, np.array(ids or lone, np.int32).tobytes()) for word, ids in zip(new, made, strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text, ids with the end id, and the source bytes where each piece starts and ends."""
+        for text, ids in zip(texts, self.ids(texts), strict=True):
+            sizes = self.bytes[ids]
+            if (unknown := ids == self.unknown).any():
+                pieces = self.library.encode(text, out_type=str)
+                sizes[unknown] = [len(pieces[k].replace(SPACE, " ").encode()) for k in np.flatnonzero(unknown)]
+            at, ends = self.align.starts(text), np.cumsum(sizes)
+            starts, ends = at[ends - sizes], at[ends]
+            yield np.append(ids, self.end), np.append(starts, at[-1]), np.append(ends, at[-1])
 
 
 @functools.lru_cache(maxsize=2)
@@ -143,7 +171,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         for batch in in_slices(batches):
-            ids, starts, ends = zip(*map(own.encode, batch.column(1).to_pylist()), strict=True)
+            ids, starts, ends = zip(*own.encode(batch.column(1).to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), lists(ids), lists(starts), lists(ends)], names=["id", "ids", "starts", "ends"])
 
