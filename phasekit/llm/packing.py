@@ -26,8 +26,8 @@ from phasekit.llm.common import in_slices, whole
 
 #: Tokens a task holds before it packs them: about 64 MB of ids.
 BLOCK_TOKENS = 1 << 24
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+#: Words whose ids a Python worker remembers: about 200 MB of them.
+KNOWN_WORDS = 1_000_000
 
 
 class OpenWindows:
