@@ -84,14 +84,16 @@ class WordIds:
 
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def words(text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
         """Lower-casing first makes words repeat more often; it is skipped where
-        it could change what the tokenizer's own normaliser returns."""
+        it could change what the tokenizer's own normaliser returns, or which
+        added tokens, such as an end of text, the tokenizer finds before that."""
         lower = text.lower()
-        if "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower):
+        same_added = all(text.count(token) == lower.count(token) for token in self.added)
+        if same_added and "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower):
             text = lower
         return text.replace("\n", " ").split(" ")
 
