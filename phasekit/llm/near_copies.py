@@ -98,13 +98,17 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(len(sets), CELLS), axis=1).view(np.int64)
 
 
+def with_hashes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(whole(text_col)).alias("text_hash"), whole(text_col).alias("text"))
+
+
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``same`` (equal for equal sets), ``keys`` and the sketches (``s0``, ``s1`` and ``PARITY``)."""
+    """``id``, ``text_hash``, ``n_shingles``, ``same`` (equal for equal sets), ``keys`` and the sketches (``s0``, ``s1`` and ``PARITY``)."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 250):
-            sets = [shingles(text) for text in batch.column(1).to_pylist()]
+            sets = [shingles(text) for text in batch.column(2).to_pylist()]
             full = np.array([k for k, x in enumerate(sets) if len(x)], int)
             keys: list = [None] * len(sets)
             sketch = np.zeros((len(sets), 2 + len(PARITY)), np.int64)
@@ -115,12 +119,12 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     keys[k] = own
             same = [xxhash.xxh3_128_digest(x.tobytes()) for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(same, pa.binary()),
+                [*batch.columns[:2], pa.array(list(map(len, sets)), pa.int64()), pa.array(same, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), *map(pa.array, np.ascontiguousarray(sketch.T))],
-                names=["id", "n_shingles", "same", "keys", "s0", "s1", *PARITY])
+                names=["id", "text_hash", "n_shingles", "same", "keys", "s0", "s1", *PARITY])
 
-    return docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text")).mapInArrow(
-        run, f"id {kind}, n_shingles long, same binary, keys array<long>, s0 long, s1 long, " + ", ".join(f"{p} long" for p in PARITY))
+    return with_hashes(docs, id_col, text_col).mapInArrow(
+        run, f"id {kind}, text_hash long, n_shingles long, same binary, keys array<long>, s0 long, s1 long, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 @functools.lru_cache(maxsize=256)
@@ -180,8 +184,8 @@ def first_shared_key(left: str, right: str) -> Column:
     return F.array_position(F.flatten(F.transform(apart, shared)), True)
 
 
-def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+def with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def compare_with_one(rows: DataFrame) -> DataFrame:
@@ -213,13 +217,18 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reachable by links) and ``kept``, true where that is the row's own id.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows that repeat an id are one document with all their texts. Other columns
-    are not read.
+    Rows with a null id are linked like all others, but name a component only if
+    none of its rows has an id: ``component`` is then null and one row is kept.
+    Rows that repeat an id are compared each by its own text. Other columns are
+    not read.
     """
-    signed = cut(sign(docs, id_col, text_col))
-    # Equal sets are one document from here on, however many rows have them.
+    signed = cut(sign(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
+    # Equal sets are one document from here on, however many rows have them. It has
+    # a number of its own, as ids may be null or repeated.
+    first = F.struct(F.col("id").isNull().alias("none"), "id", "row", "text_hash")
     classes = cut(signed.where("n_shingles > 0").groupBy("same").agg(
-        F.min(F.struct("id", "n_shingles", "s0", "s1", *PARITY, "keys")).alias("one")).select("same", "one.*"))
+        F.min(F.struct(first.alias("first"), "n_shingles", "s0", "s1", *PARITY, "keys")).alias("one"))
+        .select("same", "one.*", F.monotonically_increasing_id().alias("id")))
     rows = classes.select("id", F.explode("keys").alias("key"))
     shared = cut(rows.groupBy("key").count().where("count > 1"))
     rows = cut(rows.join(shared, "key"))
@@ -227,13 +236,19 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # original has the fullest keys, and is the one to compare them with.
     weights = rows.groupBy("id").agg(F.sum("count").alias("weight")).join(classes.select("id", "s0", "s1"), "id")
     rows = cut(rows.drop("count").join(weights, "id"))
-    texts = cut(docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
-                .join(rows.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    read = classes.join(rows.select("id").distinct(), "id", "left_semi").select("id", "first").alias("class")
+    own = F.col("doc.id").eqNullSafe(F.col("first.id")) & (F.col("doc.text_hash") == F.col("first.text_hash"))
+    texts = cut(with_hashes(docs, id_col, text_col).alias("doc").join(read, own).select("class.id", "doc.text").dropDuplicates(["id"]))
 
     links = cut(confirmed(compare_with_one(rows), texts))
-    rest = confirmed(compare_rest(with_components(rows.drop("weight"), links), classes), texts)
+    rest = confirmed(compare_rest(with_components(rows.drop("weight"), components(links)), classes), texts)
     found = components(links.union(rest))
 
-    classes = cut(classes.select("same", "id").join(found, "id", "left").select("same", F.coalesce("component", "id").alias("component")))
-    return signed.select("id", "n_shingles", "same").join(classes, "same", "left").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component")).withColumn("kept", F.col("id") == F.col("component"))
+    classes = cut(with_components(classes.select("same", "id", "first"), found))
+    # Cut off before the join, so that Spark can split a large component over tasks.
+    firsts = cut(classes.groupBy("component").agg(F.min("first").alias("first")))
+    classes = cut(classes.select("same", "component").join(firsts, "component").select("same", "first"))
+    own = F.when(F.col("first.id").isNull(), F.col("row") == F.col("first.row")).otherwise(F.col("id").eqNullSafe(F.col("first.id")))
+    return signed.select("id", "n_shingles", "same", "row").join(classes, "same", "left").select(
+        "id", "n_shingles", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component"),
+        (F.col("first").isNull() | own).alias("kept"))
