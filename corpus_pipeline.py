@@ -19,22 +19,32 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents in a language that the labels name."""
+    """Keeps documents in a language that the labels name, and numbers them in
+    ``row``: ids may be null or repeated, and the copy stages decide on rows."""
     model = languages.learn(docs, "doc_id", "text", "lang")
     found = languages.identify(docs, model)
-    return found.where((F.col("lang") != languages.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    return found.where((F.col("lang") != languages.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
+        "row.*", F.monotonically_increasing_id().alias("row"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each row. Keys are unique and sort by document id, null ids last."""
+    missing = F.when(F.col("doc_id").isNull(), 1)  # null sorts before 1
+    return docs.select(F.struct(missing.alias("missing"), "doc_id", "row").alias("key"), "text")
+
+
+def only_kept(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    return docs.join(marked.where("kept").select("id.row"), "row", "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of those that are equal apart from white space."""
-    kept = copies.mark_copies(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    return only_kept(docs, copies.mark_copies(keyed(docs), "key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = near_copies.group_near_copies(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near copies. Rows need no number after that."""
+    return only_kept(docs, near_copies.group_near_copies(keyed(docs), "key")).drop("row")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
