@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasekit.llm import chat, copies, languages, near_copies, packing, personal, pieces, secrets, vectors, warc
-from phasekit.llm.common import table, tokenizer_file
+from phasekit.llm import (chat, copies, languages, mixture, near_copies, packing, personal, pieces, repair, search,
+                          secrets, vectors, warc)
+from phasekit.llm.common import cut, table, tokenizer_file
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +109,35 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.link_vectors(table(spark, folder, "embeddings")).select(
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def documents_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, the edits that repair it, and a digest
+    of the result."""
+    found = repair.inspect(turns)
+    planned = cut(repair.plan_edits(found))
+    counts = found.groupBy(F.col("id").alias("conv_id")).agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")))
+    repaired = repair.digests(repair.apply_edits(found, planned)).withColumnRenamed("id", "repaired_id")
+    return counts.join(planned, F.col("conv_id").eqNullSafe(F.col("id"))).join(
+        repaired, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix of one and a half times the corpus takes each document's words.
+    Sources weigh 3, 1 and 2 in turn."""
+    measured = mixture.measure(table(spark, folder, "documents"))
+    sources = mixture.weigh(measured, [3, 1, 2])
+    taken = mixture.mix(measured, sources).groupBy("row").agg(F.sum("words").alias("taken"))
+    of = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
+    return measured.join(of, F.col("source").eqNullSafe(F.col("of"))).join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
