@@ -46,6 +46,15 @@ def in_situation_groups(situation: Column | str, groups: Sequence[str] | None) -
     return cond
 
 
+def situation_group(situation: Column | str, other: str) -> Column:
+    """The group a tier belongs to; ``other`` for tiers in none."""
+    s = F.col(situation) if isinstance(situation, str) else situation
+    group = F.when(s.isNull(), NO_SITUATION_GROUP)
+    for name, codes in SITUATION_GROUPS.items():
+        group = group.when(s.isin(list(codes)), name)
+    return group.otherwise(other)
+
+
 def matches_pattern(c: Column | str, pattern: str | None) -> Column:
     """Case-sensitive LIKE with ``%`` and ``_`` only; unset means everything."""
     c = F.col(c) if isinstance(c, str) else c

@@ -200,7 +200,7 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
     restricted to one business unit (by name) when one is given.
     """
     names, depts, units = _names_and_orgs_at_freeze(tables, plan)
-    employee = tables.get("assignment_versions").filter(F.col("assignment_type") == workforce.EMPLOYEE)
+    employee = tables.get("assignment_versions", F.col("assignment_type") == workforce.EMPLOYEE)
     salaries = tables.get("salary_history").select(
         F.col("assignment_id").alias("s_assignment_id"), F.col("date_from").alias("s_from"),
         F.col("date_to").alias("s_to"), "salary_amount",
@@ -211,55 +211,48 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
         F.col("situation_date").alias("t_date"),
     ).distinct()
 
-    def enrich(rows: DataFrame) -> DataFrame:
-        t = F.col("effective_start_date")
-        return (
-            rows.join(names, F.col("person_id") == F.col("n_person_id"))
-            .join(depts, F.col("organization_id") == F.col("dept_id"))
-            .join(units, F.col("business_unit_id") == F.col("bu_org_id"), "left")
-            .join(salaries, (F.col("assignment_id") == F.col("s_assignment_id")) & valid_on(t, "s_from", "s_to"),
-                  "left")
-        )
-
-    by_assignment = enrich(employee).select(
-        "person_number", "person_id", "last_name", "first_name", "effective_start_date",
-        "effective_end_date", "bu_name", "fte", "department_name", "salary_amount",
-        "assignment_status_type", "reason_code",
-    )
-    # The latest tier dated on or before the version's start (ties kept).
-    tier_at = by_assignment.join(
-        tiers, (F.col("person_id") == F.col("t_person_id")) & (F.col("t_date") <= F.col("effective_start_date")),
-        "left",
-    )
-    w = Window.partitionBy(*by_assignment.columns)
-    tier_at = (
-        tier_at.withColumn("_latest", F.max("t_date").over(w))
-        .filter(F.col("t_date").isNull() | (F.col("t_date") == F.col("_latest")))
-        .withColumnRenamed("t_situation", "situation")
-        .drop("t_person_id", "t_date", "_latest")
+    # Assignment versions and tier picks as one set of rows, so that names, units
+    # and salaries are joined once.
+    shared = ["person_id", "assignment_id", "business_unit_id", "organization_id", "fte", "reason_code"]
+    versions = employee.select(
+        *shared, "effective_start_date", "effective_end_date", "assignment_status_type",
+        F.lit(False).alias("is_tier"), F.lit(None).cast("string").alias("own_situation"),
     )
-    first_of_state = Window.partitionBy(*BASIC_STATE)
-    assignment_rows = (
-        tier_at.withColumn("_first", F.min("effective_start_date").over(first_of_state))
-        .filter(F.col("effective_start_date") == F.col("_first"))
-        .drop("assignment_status_type", "_first")
+    picked = tiers.join(employee.select(
+        *shared, F.col("effective_start_date").alias("v_start"), F.col("effective_end_date").alias("v_end"),
+    ), (F.col("t_person_id") == F.col("person_id")) & valid_on(F.col("t_date"), "v_start", "v_end")).select(
+        *shared, F.col("t_date").alias("effective_start_date"), F.lit(None).cast("date").alias("effective_end_date"),
+        F.lit(None).cast("string").alias("assignment_status_type"), F.lit(True).alias("is_tier"),
+        F.col("t_situation").alias("own_situation"),
     )
-
-    v = employee.select(
-        F.col("person_id").alias("v_person_id"), "assignment_id", "business_unit_id", "organization_id",
-        "fte", "reason_code", F.col("effective_start_date").alias("v_start"),
-        F.col("effective_end_date").alias("v_end"),
+    t = F.col("effective_start_date")
+    rows = (
+        versions.unionByName(picked)
+        .join(names, F.col("person_id") == F.col("n_person_id"))
+        .join(depts, F.col("organization_id") == F.col("dept_id"))
+        .join(units, F.col("business_unit_id") == F.col("bu_org_id"), "left")
+        .join(salaries, (F.col("assignment_id") == F.col("s_assignment_id")) & valid_on(t, "s_from", "s_to"), "left")
+        .select(
+            "person_number", "person_id", "last_name", "first_name", "effective_start_date",
+            "effective_end_date", "bu_name", "fte", "department_name", "salary_amount",
+            "assignment_status_type", "reason_code", "is_tier", "own_situation",
+        )
     )
-    tier_events = tiers.join(
-        v, (F.col("t_person_id") == F.col("v_person_id")) & valid_on(F.col("t_date"), "v_start", "v_end")
-    ).select(
-        F.col("t_person_id").alias("person_id"), "assignment_id", "business_unit_id", "organization_id",
-        "fte", "reason_code", F.col("t_date").alias("effective_start_date"),
-        F.lit(None).cast("date").alias("effective_end_date"), F.col("t_situation").alias("situation"),
+    # A version takes the latest tier dated on or before its start (ties kept).
+    latest = F.max("t_date").over(Window.partitionBy(*rows.columns))
+    first_of_state = F.min("effective_start_date").over(Window.partitionBy(*BASIC_STATE, "is_tier"))
+    timeline = (
+        rows.join(tiers, (F.col("person_id") == F.col("t_person_id")) & (F.col("t_date") <= t) & ~F.col("is_tier"),
+                  "left")
+        .withColumn("_latest", latest)
+        .filter(F.col("t_date").isNull() | (F.col("t_date") == F.col("_latest")))
+        .withColumn("_first", first_of_state)
+        .filter(F.col("is_tier") | (t == F.col("_first")))
+        .withColumn("situation", F.coalesce("own_situation", "t_situation"))
+        .drop("t_person_id", "t_situation", "t_date", "_latest", "_first", "assignment_status_type", "is_tier",
+              "own_situation")
+        .distinct()
     )
-    tier_rows = enrich(tier_events).select(*assignment_rows.columns)
-
-    timeline = assignment_rows.unionByName(tier_rows).distinct()
     ties = ["bu_name", "fte", "department_name", "salary_amount", "situation", "reason_code",
             "person_number", "last_name", "first_name"]
     # Stitch over the whole history, so each phase ends before the true next

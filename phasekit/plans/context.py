@@ -15,7 +15,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from phasekit.functions.dates import months_on_last_day, quarter_start, year_start
@@ -106,6 +106,15 @@ def resolve_plan(
     return Plan(r["plan_id"], r["start_date"], r["end_date"], r["freeze_date"])
 
 
+def cycles(tables: Tables) -> list[Row]:
+    """plan_id, period_name, start_date and end_date of every plan cycle. The plan
+    table has one row per plan, cycle and language: a few hundred at most."""
+    return (
+        tables.raw("comp_plans").filter(F.col("language") == PLAN_LANGUAGE)
+        .select("plan_id", "period_name", "start_date", "end_date").distinct().collect()
+    )
+
+
 def only_if_found(df: DataFrame, plan: Plan) -> DataFrame:
     """Empties a report whose plan did not resolve (folded away by Catalyst)."""
     return df if plan.found else df.filter(F.lit(False))

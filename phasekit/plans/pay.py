@@ -36,6 +36,12 @@ RATE_TYPE_DECIMAL = T.DecimalType(18, 10)
 SALARY_KEY = ["person_id", "assignment_id"]
 
 
+def is_rate(value: Column | str) -> Column:
+    """True for text that is a number without a sign, such as 10 or 12.5, between
+    any spaces."""
+    return F.trim(value).rlike(r"\A[0-9]+(\.[0-9]+)?\z")
+
+
 def target_rate_history(tables: Tables) -> DataFrame:
     """Dated bonus target rates per person and assignment.
 
@@ -80,19 +86,23 @@ def target_rate_at_start(tables: Tables, plan: Plan, targets: DataFrame) -> Data
 
 def salary_at_freeze(tables: Tables, plan: Plan) -> DataFrame:
     """Employee salary versions in force on the freeze date."""
-    sal = tables.get("salary_history")
+    in_force = (F.col("assignment_type") == "E") & valid_on(F.lit(plan.freeze), "date_from", "date_to")
     return only_if_found(
-        sal.filter(
-            (F.col("assignment_type") == "E") & valid_on(F.lit(plan.freeze), "date_from", "date_to")
-        ).select("salary_id", "person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"),
+        tables.get("salary_history", in_force).select("salary_id", "person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"),
         plan,
     )
 
 
-def salaries_in_window(tables: Tables, plan: Plan) -> DataFrame:
-    return only_if_found(
-        tables.get("salary_history").filter(overlaps("date_from", "date_to", plan.start, plan.end)), plan
-    )
+def salaries_in_window(tables: Tables, plan: Plan, paid_only: bool = False) -> DataFrame:
+    """Salary versions that touch the plan window; with ``paid_only`` without those
+    that do not count as pay."""
+    where = overlaps("date_from", "date_to", plan.start, plan.end)
+    return only_if_found(tables.get("salary_history", where & counts_as_pay() if paid_only else where), plan)
+
+
+def counts_as_pay() -> Column:
+    """False or NULL for salary versions of the excluded, or no, assignment type."""
+    return F.col("assignment_type") != EXCLUDED_SALARY_TYPE
 
 
 def salaries_overlapping_window(tables: Tables, plan: Plan) -> DataFrame:
@@ -194,24 +204,26 @@ def with_conversion_rate(df: DataFrame, rates: DataFrame, source: str, target: s
     return joined.withColumn("conversion_rate", rate).drop("rate_from", "rate_to", "rate_day", "rate")
 
 
-def convert_salary_versions(tables: Tables, plan: Plan, current: DataFrame, last_currency: DataFrame) -> DataFrame:
-    """Plan-window salary versions restated in their assignment's latest
-    currency, at the corporate rate of the current assignment's start date."""
-    sal = salaries_in_window(tables, plan).select(
-        "salary_id", "person_id", "assignment_id", "date_from", "salary_amount", "currency_code"
-    )
+def convert_salaries(tables: Tables, salaries: DataFrame, current: DataFrame, last_currency: DataFrame) -> DataFrame:
+    """Adds to salary versions their assignment's latest currency, the corporate rate
+    to it on the current assignment's start date, and the amount restated with it.
+    Each current start and latest currency of an assignment gives a row."""
     cur = current.select(F.col("assignment_id").alias("c_assignment_id"), F.col("effective_start_date").alias("rate_date"))
     last = last_currency.select(
         F.col("person_id").alias("l_person_id"), F.col("assignment_id").alias("l_assignment_id"),
         F.col("currency_code").alias("target_currency"),
     )
-    paired = sal.join(cur, F.col("assignment_id") == F.col("c_assignment_id")).join(
+    paired = salaries.join(cur, F.col("assignment_id") == F.col("c_assignment_id")).join(
         last, (F.col("person_id") == F.col("l_person_id")) & (F.col("assignment_id") == F.col("l_assignment_id"))
-    )
-    converted = with_conversion_rate(paired, corporate_rates(tables), "currency_code", "target_currency", "rate_date")
-    return converted.select(
+    ).drop("c_assignment_id", "l_person_id", "l_assignment_id")
+    return with_conversion_rate(paired, corporate_rates(tables), "currency_code", "target_currency", "rate_date").withColumn(
+        "amount_converted", F.col("salary_amount") * F.col("conversion_rate"))
+
+
+def convert_salary_versions(tables: Tables, plan: Plan, current: DataFrame, last_currency: DataFrame) -> DataFrame:
+    """Plan-window salary versions restated in their assignment's latest
+    currency, at the corporate rate of the current assignment's start date."""
+    return convert_salaries(tables, salaries_in_window(tables, plan), current, last_currency).select(
         "salary_id", "person_id", "assignment_id", "date_from", "salary_amount", "currency_code",
-        "target_currency", "rate_date", "conversion_rate",
-        (F.col("salary_amount") * F.col("conversion_rate")).alias("amount_converted"),
+        "target_currency", "rate_date", "conversion_rate", "amount_converted",
     )
-

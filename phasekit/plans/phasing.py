@@ -90,6 +90,8 @@ class PhasingParams:
     target: ``"overlap"`` attaches every target of the person that touches
     the plan window; ``"at_start"`` only the targets in force on the row's
     start.
+
+    ``settings``, if given, must have a row for the run to cover anyone.
     """
 
     plan_name: str | None = None
@@ -100,6 +102,7 @@ class PhasingParams:
     mode: str = DEBUG
     rules: str = "v5"
     targets: str = "overlap"
+    settings: DataFrame | None = None
 
 
 @dataclasses.dataclass
@@ -132,7 +135,7 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
     freeze = profiles.freeze_situation(history)
     cohort = materialize(
         workforce.select_cohort(tables, freeze, params.business_units, params.situation_groups,
-                                params.person_pattern), "cohort"
+                                params.person_pattern, params.settings), "cohort"
     )
     targets = materialize(
         pay.target_rate_history(tables).filter(overlaps("start_date", "end_date", plan.start, plan.end)), "targets"
@@ -141,10 +144,7 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
         workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi"), "versions"
     )
     salaries = materialize(
-        tables.get("salary_history").filter(
-            (F.col("assignment_type") != pay.EXCLUDED_SALARY_TYPE)
-            & overlaps("date_from", "date_to", plan.start, plan.end)
-        ).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"), "salaries"
+        pay.salaries_in_window(tables, plan, paid_only=True).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"), "salaries"
     )
     return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries)
 
@@ -454,7 +454,7 @@ def rekey_to_current(closed: DataFrame, inputs: PhasingInputs) -> DataFrame:
     the phases per (person, assignment) afterwards needs no exchange.
     """
     tables, plan = inputs.tables, inputs.plan
-    current = workforce.current_assignment(tables, plan, inputs.cohort).select(
+    current = workforce.cohort_current_assignment(tables, plan, inputs.cohort).select(
         F.col("person_id").alias("c_person_id"), F.col("business_unit_id").alias("c_bu_id"),
         F.col("assignment_id").alias("c_assignment_id"), "assignment_number",
         F.col("effective_start_date").alias("c_start"),

@@ -112,15 +112,19 @@ def freeze_situation(history: DataFrame) -> DataFrame:
     )
 
 
+def tier_sections(tables: Tables) -> DataFrame:
+    """Codes of the sections that hold tiers."""
+    return section_labels(tables).filter(F.col("section_label").isin(list(TIER_SECTIONS))).select("section_code")
+
+
 def situation_pick(tables: Tables, plan: Plan) -> DataFrame:
     """Older tier rule, one tier per item: slot 2 when dated by the freeze date,
     else slot 1 when dated by it and slot 2 is undated, else none."""
     fz = F.lit(plan.freeze)
     items = tier_items(tables)
     profiles = tables.raw("talent_profiles").select("profile_id", "person_id")
-    tier_sections = section_labels(tables).filter(F.col("section_label").isin(list(TIER_SECTIONS)))
     picked = (
-        items.join(tier_sections,
+        items.join(tier_sections(tables),
                    F.col("section_id").cast("string") == F.col("section_code"), "left_semi")
         .join(profiles, "profile_id")
     )

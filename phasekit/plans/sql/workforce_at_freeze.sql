@@ -55,7 +55,8 @@ SELECT cur.person_id, cur.business_unit_id, cur.assignment_id, n.first_name, n.l
        d.name AS department_name, b.name AS bu_name, v.fte, l.meaning AS contract_label,
        s.salary_amount, s.currency_code, fs.freeze_situation
 FROM cur
-JOIN v ON v.assignment_id = cur.assignment_id AND v.effective_start_date = cur.effective_start_date
+JOIN v ON v.person_id = cur.person_id AND v.business_unit_id = cur.business_unit_id
+  AND v.assignment_id = cur.assignment_id AND v.effective_start_date = cur.effective_start_date
 CROSS JOIN plan
 LEFT JOIN names n ON n.person_id = cur.person_id
 LEFT JOIN organizations d ON d.org_type = 'DEPARTMENT' AND d.org_id = v.organization_id

@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasekit.functions.dates import end_or_open, overlaps, presence_days, valid_on
 from phasekit.functions.text import blank_to_null
-from phasekit.operators.filters import in_situation_groups, matches_pattern, optional_isin
-from phasekit.operators.temporal import earliest_per_key, first_per_group, latest_per_key
+from phasekit.operators.filters import gate, in_situation_groups, matches_pattern, optional_isin
+from phasekit.operators.temporal import earliest_per_key, first_per_group, last_running, latest_per_key
 from phasekit.plans.context import Plan, only_if_found
 from phasekit.sources.tables import Tables
 
@@ -37,21 +37,16 @@ def assignment_snapshot(tables: Tables, at: dt.date) -> DataFrame:
     )
 
 
-def active_employee_versions(tables: Tables) -> DataFrame:
-    """Versions of employee assignments with the exact status ACTIVE."""
-    return tables.get("assignment_versions").filter(
-        (F.col("assignment_type") == EMPLOYEE) & (F.col("assignment_status_type") == ACTIVE)
-    )
+def active_employee() -> Column:
+    """True for versions of employee assignments with the exact status ACTIVE."""
+    return (F.col("assignment_type") == EMPLOYEE) & (F.col("assignment_status_type") == ACTIVE)
 
 
 def plan_versions(tables: Tables, plan: Plan) -> DataFrame:
     """Active employee versions that touch the plan window, all columns."""
-    return only_if_found(
-        active_employee_versions(tables).filter(
-            overlaps("effective_start_date", "effective_end_date", plan.start, plan.end)
-        ),
-        plan,
-    )
+    return only_if_found(tables.get(
+        "assignment_versions",
+        active_employee() & overlaps("effective_start_date", "effective_end_date", plan.start, plan.end)), plan)
 
 
 def assignments_in_plan(tables: Tables, plan: Plan) -> DataFrame:
@@ -82,28 +77,38 @@ def latest_assignment_version(tables: Tables) -> DataFrame:
     )
 
 
-def current_assignment(tables: Tables, plan: Plan, cohort: DataFrame | None = None) -> DataFrame:
+CURRENT_COLUMNS = ["person_id", "business_unit_id", "assignment_id", "assignment_number", "effective_start_date"]
+
+
+def eligible_versions(tables: Tables, plan: Plan, columns: list[str] | None = None) -> DataFrame:
+    """Active employee versions in a unit that start by the freeze date: all their
+    columns, or the distinct values of some."""
+    where = (active_employee() & F.col("business_unit_id").isNotNull()
+             & (F.col("effective_start_date") <= F.lit(plan.freeze)))
+    versions = tables.narrow("assignment_versions", columns, where) if columns else tables.get("assignment_versions", where)
+    return only_if_found(versions, plan)
+
+
+def current_assignment(tables: Tables, plan: Plan) -> DataFrame:
     """Per person and business unit, the active employee version with the
-    latest start on or before the freeze date; ties all kept.
+    latest start on or before the freeze date; ties all kept."""
+    return latest_per_key(eligible_versions(tables, plan, CURRENT_COLUMNS), ["person_id", "business_unit_id"],
+                          "effective_start_date")
+
+
+def cohort_current_assignment(tables: Tables, plan: Plan, cohort: DataFrame) -> DataFrame:
+    """Current assignments of a chosen part of the workforce.
 
-    With a cohort of (person_id, assignment_id) pairs, only its assignments
-    are candidates.
+    The cohort's (person_id, assignment_id) pairs decide on which date a person's
+    current assignment in a unit starts. Every assignment of that person and unit
+    that starts on it is returned; ``in_cohort`` tells which belong to the cohort.
     """
-    cands = tables.narrow("assignment_versions", [
-        "person_id", "business_unit_id", "assignment_id", "assignment_number", "effective_start_date",
-        "assignment_type", "assignment_status_type",
-    ]).filter(
-        (F.col("assignment_type") == EMPLOYEE) & (F.col("assignment_status_type") == ACTIVE)
-        & F.col("business_unit_id").isNotNull() & (F.col("effective_start_date") <= F.lit(plan.freeze))
-    )
-    if cohort is not None:
-        cands = cands.join(cohort, ["person_id", "assignment_id"], "left_semi")
-    latest = latest_per_key(cands, ["person_id", "business_unit_id"], "effective_start_date")
-    return only_if_found(
-        latest.select("person_id", "business_unit_id", "assignment_id", "assignment_number",
-                      "effective_start_date").distinct(),
-        plan,
-    )
+    chosen = cohort.withColumn("in_cohort", F.lit("Y"))
+    versions = eligible_versions(tables, plan, CURRENT_COLUMNS).join(chosen, ["person_id", "assignment_id"], "left")
+    own_start = F.when(F.col("in_cohort") == "Y", F.col("effective_start_date"))
+    latest = F.max(own_start).over(Window.partitionBy("person_id", "business_unit_id"))
+    return versions.withColumn("latest", latest).filter(F.col("effective_start_date") == F.col("latest")).select(
+        *CURRENT_COLUMNS, F.coalesce("in_cohort", F.lit("N")).alias("in_cohort"))
 
 
 def global_names(tables: Tables) -> DataFrame:
@@ -222,6 +227,18 @@ def first_per_state(tables: Tables) -> DataFrame:
     )
 
 
+def reasons_so_far(tables: Tables) -> DataFrame:
+    """Each assignment version with the first and the latest change reason that the
+    person has on its start date, over all their assignments. Of versions that start
+    on one day the one of the highest assignment id counts as the latest."""
+    versions = tables.narrow("assignment_versions", ["person_id", "assignment_id", "effective_start_date", "reason_code"])
+    versions = versions.withColumn("reason_code", blank_to_null("reason_code")).distinct()
+    known = last_running(versions, "latest_reason", "reason_code", ["person_id"], "effective_start_date", ["assignment_id"])
+    order = Window.partitionBy("person_id").orderBy("effective_start_date", "assignment_id", F.asc_nulls_last("reason_code"))
+    return known.withColumn("first_reason", F.first("reason_code").over(order)).select(
+        "person_id", "assignment_id", "effective_start_date", "reason_code", "first_reason", "latest_reason")
+
+
 PHASE_START_STATE = ("person_id", "business_unit_id", "fte", "organization_id", "assignment_status_type")
 
 
@@ -239,14 +256,18 @@ def select_cohort(
     business_units_param: Sequence[int] | None = None,
     situation_groups: Sequence[str] | None = None,
     person_pattern: str | None = "%",
+    settings: DataFrame | None = None,
 ) -> DataFrame:
     """The (person_id, assignment_id) pairs a run covers.
 
     A pair qualifies through any of its versions: its person's number matches
     the pattern, its unit is among the chosen ones, and the person's freeze
     tier (any of them) is in a chosen group. Unset parameters do not filter.
+
+    ``settings`` holds the settings rows that allow the run, such as those of the
+    environment it is meant for: the cohort is empty if there are none.
     """
-    av = tables.get("assignment_versions").select("person_id", "assignment_id", "business_unit_id")
+    av = tables.narrow("assignment_versions", ["person_id", "assignment_id", "business_unit_id"])
     people = (
         tables.get("persons")
         .filter(matches_pattern("person_number", person_pattern))
@@ -261,7 +282,8 @@ def select_cohort(
         pairs = pairs.join(tiers, "person_id", "left").filter(
             in_situation_groups("freeze_situation", situation_groups)
         )
-    return pairs.select("person_id", "assignment_id").distinct()
+    pairs = pairs.select("person_id", "assignment_id").distinct()
+    return pairs if settings is None else gate(pairs, settings)
 
 
 def cohort_assignment_versions(tables: Tables, cohort: DataFrame) -> DataFrame:
@@ -284,9 +306,7 @@ def tiers_up_to_start(tables: Tables, plan: Plan, history: DataFrame) -> DataFra
     ).select("assignment_id", "person_id", "effective_start_date", "situation", "situation_date")
 
 
-def workforce_at_freeze(
-    tables: Tables, plan: Plan, current: DataFrame, salaries: DataFrame, freeze: DataFrame
-) -> DataFrame:
+def workforce_at_freeze(tables: Tables, plan: Plan, salaries: DataFrame, freeze: DataFrame) -> DataFrame:
     """Each person's current assignment per unit at the freeze date, with
     name, department, unit, FTE, contract, salary and tier as of that date.
 
@@ -294,16 +314,7 @@ def workforce_at_freeze(
     ``freeze`` the freeze tiers. Every match multiplies rows.
     """
     fz = F.lit(plan.freeze)
-    versions = active_employee_versions(tables).select(
-        F.col("assignment_id").alias("v_assignment_id"),
-        F.col("effective_start_date").alias("v_start"),
-        "organization_id", "fte", "contract_type",
-        F.col("business_unit_id").alias("v_business_unit_id"),
-    )
-    base = current.join(
-        versions,
-        (F.col("assignment_id") == F.col("v_assignment_id")) & (F.col("effective_start_date") == F.col("v_start")),
-    )
+    base = latest_per_key(eligible_versions(tables, plan), ["person_id", "business_unit_id"], "effective_start_date")
     names = person_name_at_date(tables, plan.freeze).select(
         F.col("person_id").alias("n_person_id"), "first_name", "last_name"
     )

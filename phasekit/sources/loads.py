@@ -39,22 +39,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Without a configured shared folder the plan is returned unchanged.
     """
-    spark = df.sparkSession
-    folder = configured_shared_dir(spark)
-    if folder is None:
-        return df
-    target = f"{folder}/{name}-{uuid.uuid4().hex}"
+    folder = configured_shared_dir(df.sparkSession)
+    return df if folder is None else write_new(df, name, folder)
+
+
+def new_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A path not used before, under ``out_dir`` (default: :func:`shared_dir`)."""
+    return f"{(out_dir or shared_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_new(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Writes ``df`` to a new folder and returns the written table."""
+    target = new_folder(df.sparkSession, name, out_dir)
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def load_table(spark: SparkSession, root: str, name: str, out_dir: str | None = None) -> DataFrame:
     """Cleans one extract and writes it to a new folder under ``out_dir``
     (default: :func:`shared_dir`); returns the written table."""
-    base = (out_dir or shared_dir(spark)).rstrip("/")
-    target = f"{base}/clean-{name}-{uuid.uuid4().hex}"
-    clean_table(read_table(spark, root, name), name).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_new(clean_table(read_table(spark, root, name), name), f"clean-{name}", out_dir)
 
 
 def export(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:

@@ -110,3 +110,7 @@ OPEN_END_COLUMN = {
     "salary_history": "date_to",
     "persons": "effective_end_date",
 }
+
+# Tables whose rows are checked before a run, and which can be read without those
+# that broke a rule.
+CHECKED = frozenset({"assignment_versions", "salary_history", "element_entries", "profile_items"})

@@ -18,21 +18,21 @@ one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasekit.functions.dates import open_date
 from phasekit.functions.text import blanks_to_null
-from phasekit.sources.schemas import COPY_KEY, MAY_REPEAT_ROWS, OPEN_END_COLUMN, SCHEMAS
+from phasekit.sources.schemas import CHECKED, COPY_KEY, MAY_REPEAT_ROWS, OPEN_END_COLUMN, SCHEMAS
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads ``{root}/{name}.parquet`` with the table's declared schema.
+def read_table(spark: SparkSession, root: str, name: str, part: str = "") -> DataFrame:
+    """Reads ``{root}/{name}.parquet``, or one part of it, with the table's declared schema.
 
     Fails if the file lacks a declared column or holds it with another type,
     which Spark would otherwise read as NULL or fail on much later.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
+    path = f"{root.rstrip('/')}/{name}.parquet/{part}".rstrip("/")
     found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
     wrong = [field.name for field in SCHEMAS[name] if found.get(field.name) != field.dataType]
     if wrong:
@@ -59,7 +59,7 @@ def clean_table(df: DataFrame, name: str) -> DataFrame:
     """Normalises one extract: empty text to NULL, open ends closed, copies once."""
     out = blanks_to_null(df)
     end = OPEN_END_COLUMN.get(name)
-    if end is not None:
+    if end in out.columns:
         out = out.withColumn(end, F.coalesce(F.col(end), open_date()))
     return distinct_rows(out, name)
 
@@ -67,16 +67,24 @@ def clean_table(df: DataFrame, name: str) -> DataFrame:
 class Tables:
     """The extracts of one environment, rooted at a folder of Parquet files."""
 
-    def __init__(self, spark: SparkSession, root: str, cleaned: bool = False):
+    def __init__(self, spark: SparkSession, root: str, cleaned: bool = False, sound: str | None = None):
+        """``sound`` names a folder of checked extracts; tables found there are read
+        without the rows that broke a rule."""
         self.spark = spark
         self.root = root
         self.cleaned = cleaned
+        self.sound = sound
         self._cache: dict[tuple[str, str], DataFrame] = {}
 
+    def _read(self, name: str) -> DataFrame:
+        if self.sound is not None and name in CHECKED:
+            return read_table(self.spark, self.sound, name, "state=sound")
+        return read_table(self.spark, self.root, name)
+
     def _get(self, kind: str, name: str) -> DataFrame:
         key = (kind, name)
         if key not in self._cache:
-            raw = read_table(self.spark, self.root, name)
+            raw = self._read(name)
             if kind == "raw":
                 df = raw
             elif kind == "rows":
@@ -95,7 +103,7 @@ class Tables:
     def clean(self, name: str) -> DataFrame:
         return self._get("clean", name)
 
-    def narrow(self, name: str, columns: list[str]) -> DataFrame:
+    def narrow(self, name: str, columns: list[str], where: Column | None = None) -> DataFrame:
         """The distinct values of a few columns, read and shuffled without the
         others (normalised as ``get`` would in cleaned mode).
 
@@ -103,14 +111,23 @@ class Tables:
         distinct results, maxima), or where ``columns`` include a key whose
         equal rows are whole copies: then it equals ``get(name)`` projected.
         """
-        df = read_table(self.spark, self.root, name).select(*columns)
-        if self.cleaned:
-            df = blanks_to_null(df)
-            end = OPEN_END_COLUMN.get(name)
-            if end in columns:
-                df = df.withColumn(end, F.coalesce(F.col(end), open_date()))
-        return distinct_rows(df, name)
-
-    def get(self, name: str) -> DataFrame:
-        """The clean table in cleaned mode, else the distinct raw rows."""
+        return self._chosen(self._read(name), name, where, columns)
+
+    def get(self, name: str, where: Column | None = None) -> DataFrame:
+        """The clean table in cleaned mode, else the distinct raw rows.
+
+        ``where`` restricts the rows as delivered, so that the scan applies it and
+        only what it leaves is cleaned and shuffled. Copies are whole rows, so
+        none changes the result. It must read a missing end as open and must not
+        ask for empty text.
+        """
+        if where is not None:
+            return self._chosen(self._read(name), name, where)
         return self.clean(name) if self.cleaned else self.rows(name)
+
+    def _chosen(self, df: DataFrame, name: str, where: Column | None, columns: list[str] | None = None) -> DataFrame:
+        if where is not None:
+            df = df.filter(where)
+        if columns is not None:
+            df = df.select(*columns)
+        return clean_table(df, name) if self.cleaned else distinct_rows(df, name)

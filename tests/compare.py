@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
