@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 #: The ASCII white space that separates words and is ignored in comparisons.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -55,6 +58,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+_held: dict = {}
+
+
+def remembered(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` returns, kept in this Python worker for later calls with the same
+    key. Only one thing is kept: Spark hands its workers from stage to stage, and each
+    operator lets go of the tokenizer and the words that the one before it held."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most ``rows`` rows, so that what a task makes of one
     batch stays small beside long texts."""

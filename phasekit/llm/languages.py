@@ -9,7 +9,6 @@ language is the one with the highest mean over its words.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import re
 import zlib
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phasekit.llm.common import in_slices, whole
+from phasekit.llm.common import in_slices, remembered
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Words that are labelled together; longer texts are labelled window by window.
@@ -32,8 +31,8 @@ BUCKETS = 1 << 17
 #: Documents of each language, on average, that the model is fitted on.
 SAMPLE = 300
 STEPS, RATE, DECAY = 40, 0.15, 1e-3
-#: Words whose votes a Python worker remembers.
-KNOWN_WORDS = 500_000
+#: Words whose votes a Python worker remembers: about 30 MB of them.
+KNOWN_WORDS = 250_000
 UNKNOWN = "und"
 
 
@@ -135,34 +134,37 @@ def fit(rows: list[tuple[str, str]]) -> Model:
 
 
 class Labeller:
+    """Labels words, and remembers their votes in one table."""
+
     def __init__(self, model: Model):
         self.model = model
         self.known: dict[str, int] = {}
-        self.votes: list[np.ndarray] = []
-
-    def place(self, words: list[str]) -> list[int]:
-        """Rows of ``votes`` for the words; -1 for those without a letter, such as fractions."""
-        for word in set(words).difference(self.known):
-            if any(map(str.isalpha, word)):
-                self.known[word] = len(self.votes)
-                self.votes.append(self.model.weights[features(word, self.model.lexicon)].sum(axis=0))
-            else:
-                self.known[word] = -1
-        return [k for k in map(self.known.__getitem__, words) if k >= 0]
+        self.votes = np.zeros((0, len(model.languages)), np.float32)
+
+    def learn(self, words: set[str]) -> None:
+        """Adds the votes of new words; those without a letter, such as fractions, get none."""
+        new = words.difference(self.known)
+        voting = [w for w in new if any(map(str.isalpha, w))]
+        self.known.update(dict.fromkeys(new, -1))
+        self.known.update(zip(voting, range(len(self.votes), len(self.votes) + len(voting)), strict=True))
+        if voting:
+            made = [self.model.weights[features(w, self.model.lexicon)].sum(axis=0) for w in voting]
+            self.votes = np.concatenate([self.votes, np.stack(made)])
 
     def chances(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the language probabilities of its words."""
+        words = [WORD.findall(text.lower()) for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known, self.votes = {}, []
-        rows = [self.place(WORD.findall(text.lower())) for text in texts]
+            self.known, self.votes = {}, self.votes[:0]
+        self.learn(set(itertools.chain.from_iterable(words)))
+        rows = [[k for k in map(self.known.__getitem__, own) if k >= 0] for own in words]
         lengths = list(map(len, rows))
         if not any(lengths):
             return [np.zeros((0, len(self.model.languages)))] * len(texts)
         place, used = windows(lengths)
         flat = np.fromiter(itertools.chain.from_iterable(rows), np.int64, sum(lengths))
-        different, back = np.unique(flat, return_inverse=True)
         votes = np.zeros((used.size, len(self.model.languages)), np.float32)
-        votes[place] = np.stack([self.votes[k] for k in different])[back]
+        votes[place] = self.votes[flat]
         chance, _ = forward_backward(votes.reshape(*used.shape, -1), used, self.model.transitions)
         return np.split(chance.reshape(used.size, -1)[place], np.cumsum(lengths)[:-1])
 
@@ -185,46 +187,34 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
-class Box:
-    """Carries a model to the tasks of one Python worker, which share what it remembers."""
-
-    def __init__(self, model: Model):
-        self.model, self.key = model, zlib.crc32(model.weights.tobytes())
-
-    def __eq__(self, other) -> bool:
-        return isinstance(other, Box) and self.key == other.key
-
-    def __hash__(self) -> int:
-        return self.key
-
-
-@functools.lru_cache(maxsize=1)
-def labeller(box: Box) -> Labeller:
-    return Labeller(box.model)
-
-
 def identify(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id``, ``lang``, ``score`` (its mean probability over
-    the words, 0 to 1), ``shares``, the same mean for each of the model's
-    languages, which shows mixed texts, and ``row``, the input row.
+    the words, 0 to 1), ``certainty`` (the mean probability of each word's own best
+    language, which mixed texts keep high), ``shares`` (the mean for each of the
+    model's languages) and ``row``, the input row.
 
     Texts that are null or have no letter, and all texts without a model, are
-    ``und`` with score 0. Only the text decides.
+    ``und`` with score and certainty 0. Only the text decides.
     """
-    rows = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"), F.struct(docs.columns).alias("row"))
+    rows = docs.select(F.struct(docs.columns).alias("row"))
+    given = F.col("row")[id_col].alias("id")
     if model is None:
-        return rows.select("id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<double>").alias("shares"), "row")
-    box = Box(model)
+        return rows.select(given, F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"),
+                           F.array().cast("array<double>").alias("shares"), "row")
+    key = "languages", zlib.crc32(model.weights.tobytes())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = labeller(box)
+        own = remembered(key, lambda: Labeller(model))
         for batch in in_slices(batches):
-            means = [x.mean(axis=0) if len(x) else None for x in own.chances(batch.column(1).to_pylist())]
+            texts = batch.column(0).field(text_col).to_pylist()
+            chances = own.chances([text or "" for text in texts])
+            means = [x.mean(axis=0) if len(x) else None for x in chances]
             lang = [UNKNOWN if m is None else model.languages[int(m.argmax())] for m in means]
             score = [0.0 if m is None else min(1.0, float(m.max())) for m in means]
+            certainty = [min(1.0, float(x.max(axis=1).mean())) if len(x) else 0.0 for x in chances]
             shares = pa.array([[] if m is None else m.tolist() for m in means], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang), pa.array(score), shares, batch.column(2)],
-                                             names=["id", "lang", "score", "shares", "row"])
+            yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(score), pa.array(certainty), shares, batch.column(0)],
+                                             names=["lang", "score", "certainty", "shares", "row"])
 
-    made = StructType.fromDDL("lang string, score double, shares array<double>")
-    return rows.mapInArrow(run, StructType([rows.schema["id"], *made, rows.schema["row"]]))
+    made = StructType.fromDDL("lang string, score double, certainty double, shares array<double>")
+    return rows.mapInArrow(run, StructType([*made, rows.schema["row"]])).select(given, "*")

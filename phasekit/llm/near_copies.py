@@ -41,6 +41,8 @@ SKETCH, SKETCH_DISTANCE = 128, 36
 #: Cells of the parity sketch, 64 to a column. It tells documents of up to about
 #: 900 shingles apart; longer ones rely on the first sketch.
 CELLS = 512
+#: Shingles that a task remembers, about 8 MB and as much text.
+KNOWN_SHINGLES = 1_000_000
 PARITY = [f"p{k}" for k in range(CELLS // 64)]
 
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,20 +129,30 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         run, f"id {kind}, text_hash long, n_shingles long, same binary, keys array<long>, s0 long, s1 long, " + ", ".join(f"{p} long" for p in PARITY))
 
 
-@functools.lru_cache(maxsize=256)
-def known_shingles(text: str) -> np.ndarray:
-    """Many pairs have one document in common."""
-    return shingles(text)
+class KnownShingles(dict):
+    """Shingles of the texts seen last, up to ``KNOWN_SHINGLES`` of them: many pairs have
+    one document in common."""
+
+    held = 0
+
+    def __missing__(self, text: str) -> np.ndarray:
+        if self.held > KNOWN_SHINGLES:
+            self.clear()
+            self.held = 0
+        self[text] = found = shingles(text)
+        self.held += len(found)
+        return found
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownShingles()
         for batch in in_slices(batches, 250):
             links = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                x, y = known_shingles(x), known_shingles(y)
+                x, y = known[x], known[y]
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 links.append(100 * shared >= LEAST * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(links))

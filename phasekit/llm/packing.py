@@ -10,7 +10,6 @@ number of tokens, and every block closes all its windows but the last few full.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from phasekit.llm.common import in_slices, whole
+from phasekit.llm.common import in_slices, remembered, whole
 
 #: Tokens a task holds before it packs them: about 64 MB of ids.
 BLOCK_TOKENS = 1 << 24
@@ -108,11 +107,6 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@functools.lru_cache(maxsize=1)
-def word_ids(vocabulary: bytes) -> WordIds:
-    return WordIds(vocabulary)
-
-
 def pack(docs: DataFrame, vocabulary: bytes, end_id: int, length: int = 2048,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document: ``id``, ``start`` (tokens of the document
@@ -129,7 +123,7 @@ def pack(docs: DataFrame, vocabulary: bytes, end_id: int, length: int = 2048,
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, types = word_ids(vocabulary), None
+        own, types = remembered(("packing", vocabulary), lambda: WordIds(vocabulary)), None
         first = TaskContext.get().partitionId() << 33
         held: list[tuple] = []
         tokens = 0

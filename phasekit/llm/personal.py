@@ -23,11 +23,10 @@ from pyspark.sql.types import StringType
 from phasekit.llm.common import cut, in_slices, whole
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
-#: Words that form a pattern, and the characters in front that may hold them.
-PATTERN_WORDS, PATTERN_CHARS = 2, 80
-#: Turns of scoring; a pattern is trusted from this share of known identifiers
-#: and this many different ones.
-TURNS, TRUST, SUPPORT = 3, 0.9, 5
+#: Words that form a pattern.
+PATTERN_WORDS = 2
+#: A pattern is trusted from this share of known identifiers and this many different ones.
+TRUST, SUPPORT = 0.9, 5
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A match that fails at the start of a run of digits fails at every later digit
@@ -87,7 +86,14 @@ def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]
 
 
 def pattern_before(text: str, start: int) -> str:
-    return " ".join(text[max(0, start - PATTERN_CHARS):start].lower().split()[-PATTERN_WORDS:])
+    """The whole words in front of ``start``, in lower case."""
+    size = 40
+    while True:
+        words = text[max(0, start - size):start].split()
+        # The first of the words may be cut off.
+        if len(words) > PATTERN_WORDS or size >= start:
+            return " ".join(words[-PATTERN_WORDS:]).lower()
+        size *= 4
 
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string())])
@@ -107,16 +113,18 @@ def trusted_patterns(spans: DataFrame) -> DataFrame:
     """Patterns that introduce personal identifiers, from the (pattern, value, kind) of all spans."""
     seed = F.max((F.col("kind") < 4).cast("double"))
     graph = cut(spans.where("pattern != ''").groupBy("pattern", F.xxhash64("value").alias("value")).agg(seed.alias("seed")))
-    scored = graph.withColumn("score", F.col("seed"))
-    for turn in range(TURNS):
+    scored, trusted = graph.withColumn("score", F.col("seed")), 0
+    while True:
         patterns = cut(scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("score").alias("support"))
                        .where((F.col("trust") >= TRUST) & (F.col("support") >= SUPPORT)))
-        if turn + 1 < TURNS:
-            # An identifier is doubtful only as far as all its patterns are.
-            values = cut(graph.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust")))
-            scored = graph.join(values, "value", "left").withColumn(
-                "score", F.greatest("seed", F.coalesce("trust", F.lit(0.0))))
-    return patterns
+        # Scores never fall, so no pattern loses its trust, and equal numbers are equal sets.
+        if (now := patterns.count()) == trusted:
+            return patterns
+        trusted = now
+        # An identifier is doubtful only as far as all its patterns are.
+        values = cut(graph.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust")))
+        scored = graph.join(values, "value", "left").withColumn(
+            "score", F.greatest("seed", F.coalesce("trust", F.lit(0.0))))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -50,14 +50,15 @@ class CharacterMap:
             return (unit >> 10) << ((unit & 0x200) >> 6)
 
         at, found = child(self.units[0]), None
-        for length, byte in enumerate(data[start:], 1):
+        for place in range(start, len(data)):
+            byte = data[place]
             at ^= byte
             unit = self.units[at] if at < len(self.units) else 0
             if unit & 0x800000FF != byte:
                 break
             at ^= child(unit)
             if unit & 0x100:
-                found = length, self.units[at] & 0x7FFFFFFF
+                found = place + 1 - start, self.units[at] & 0x7FFFFFFF
         if found is None:
             return None
         length, value = found

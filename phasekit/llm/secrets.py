@@ -5,7 +5,7 @@ manual or a tutorial is copied everywhere. So every candidate's value is hashed
 and counted across the whole corpus by distinct repositories and owners. Values
 with a telling form (an assignment to a password, a key id, a long hex string)
 are always reported, with those counts. Long mixed strings without such a form
-are reported only if few owners have them.
+are reported only if few owners and repositories have them.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ FORMS = (
 MIXED = ("mixed", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 #: From this many owners on, a value counts as a copied example.
 EXAMPLE_OWNERS = 3
+#: So it does from this many repositories on, even if one owner has them all.
+EXAMPLE_REPOSITORIES = 20
 
 
 def matches(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per input row: ``id`` and ``spans``, an array of (start, rank, end,
     kind, owners, repositories, live) ordered by start and kind; ends are
     exclusive and both count characters. ``live`` is false for values that
-    ``EXAMPLE_OWNERS`` or more owners have.
+    ``EXAMPLE_OWNERS`` or more owners have, or ``EXAMPLE_REPOSITORIES`` or more repositories.
 
     A null text counts as empty and has no spans. Rows without an owner count as
     one owner together, likewise repositories; repeated rows are reported each.
@@ -91,7 +93,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     # From files, both sides of the join are shuffled for it alone, and Spark
     # can split the partition of a frequent value.
-    judged = spans.join(cut(spread), "hash").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    judged = spans.join(cut(spread), "hash").withColumn("live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES))
     told = judged.where((F.col("span.rank") < len(FORMS)) | F.col("live")).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(
             "span.start", "span.rank", "span.end", "span.kind", "owners", "repositories", "live"))).alias("spans"))

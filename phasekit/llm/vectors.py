@@ -4,7 +4,9 @@ Vectors are dealt over shards, and each shard gets a hierarchical navigable
 small-world graph. All vectors then search every shard. A search keeps a beam of
 the best vectors met so far; it is repeated with a wider beam while links fill
 over half of it, and for all vectors of a shard while an audit against exact
-search finds links missing. Links are confirmed by cosine in double precision.
+search finds links missing. Beyond a certain width, as in dense groups, comparing
+with the whole shard costs less and is done instead. Links are confirmed by cosine
+in double precision. Equal vectors are one, with a weight.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ SHARDS, SHARD_VECTORS = 8, 50_000
 NEIGHBOURS, BUILD_BEAM = 12, 48
 #: The first beam of a search, and the queries that move together.
 BEAM, TOGETHER = 32, 256
-#: Vectors of each search that are audited, and the share of their links to find.
+#: The widest beam; searches that need more compare with all vectors of the shard.
+WIDEST = 256
+#: Vectors of each search that are audited, as many made near the shard's own, and the
+#: share of their links to find.
 AUDIT, RECALL = 64, 0.99
 
 
@@ -160,30 +165,42 @@ class SmallWorld:
         return self.beams(queries, 0, entry, min(beam, len(self.vectors)))
 
 
+def audit_queries(graph: SmallWorld, queries: np.ndarray, least: float) -> np.ndarray:
+    """Some of the queries, and vectors that are sure to have links: some of the graph's
+    own, each turned half way to where its link would end."""
+    picked = queries[np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))]
+    own = graph.vectors[np.unique(np.linspace(0, len(graph.vectors) - 1, AUDIT).astype(int))]
+    aside = np.random.default_rng(7).normal(size=own.shape)
+    aside -= np.einsum("nd,nd->n", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = (1 + least) / 2
+    return np.concatenate([picked, cosine * own + np.sqrt(1 - cosine**2) * aside]).astype(np.float32)
+
+
 def links(graph: SmallWorld, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, vector) with a cosine of ``least`` or more, a block of queries at a time."""
     n, beam = len(graph.vectors), BEAM
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))
-    truth = queries[audited].astype(np.float32) @ graph.vectors.T >= least
 
-    def find(block: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, near = graph.search(queries[block].astype(np.float32), beam)
+    def find(asked: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        if beam > WIDEST:
+            return np.nonzero(asked @ graph.vectors.T >= least - 1e-4)
+        ids, near = graph.search(asked, beam)
         hit = (near >= least - 1e-4) & (ids >= 0)
         full = (hit.sum(axis=1) > beam // 2) & (ids.shape[1] < n)
-        row, column = np.nonzero(hit & ~full[:, None])
-        own, other = block[row], ids[row, column]
+        own, column = np.nonzero(hit & ~full[:, None])
+        other = ids[own, column]
         if full.any():  # a beam that links nearly fill may have missed some at its edge
-            more = find(block[full], 2 * beam)
-            own, other = np.concatenate([own, more[0]]), np.concatenate([other, more[1]])
+            more = find(asked[full], 2 * beam)
+            own, other = np.concatenate([own, np.flatnonzero(full)[more[0]]]), np.concatenate([other, more[1]])
         return own, other
 
-    while beam < n and truth.any():
-        own, other = find(audited, beam)
-        if truth[np.searchsorted(audited, own), other].sum() >= RECALL * truth.sum():
-            break
+    audited = audit_queries(graph, queries, least)
+    truth = audited @ graph.vectors.T >= least
+    while beam <= WIDEST and truth[find(audited, beam)].sum() < RECALL * truth.sum():
         beam *= 2
     for start in range(0, len(queries), TOGETHER):
-        yield find(np.arange(start, min(len(queries), start + TOGETHER)), beam)
+        own, other = find(queries[start:start + TOGETHER].astype(np.float32), beam)
+        yield start + own, other
 
 
 class Forest:
@@ -210,7 +227,7 @@ def build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     vectors = np.stack(group["vector"].to_numpy()).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of tiny or huge components stay finite
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    packed = pickle.dumps((group["id"].to_numpy(), vectors, SmallWorld(vectors)))
+    packed = pickle.dumps((group["id"].to_numpy(), group["copies"].to_numpy(), vectors, SmallWorld(vectors)))
     return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "graph": [packed]})
 
 
@@ -219,23 +236,26 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     ``least`` or more) and ``component`` (the smallest id reachable by links).
 
     Vectors that are null, empty, all zero, or hold a null or a non-finite number are
-    linked with nothing, and only vectors of one length with each other. Rows that
-    repeat an id count its links together. Other columns are not read.
+    linked with nothing, and only vectors of one length with each other. Ids may be of
+    any type that sorts. Rows that repeat an id are linked each by its own vector; a
+    null id names a component only if none of its rows has another. Other columns are
+    not read.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = rows.where(F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
-    shards = max(SHARDS, -(-rows.count() // SHARD_VECTORS))
-    dealt = usable.withColumn("size", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    rows = cut(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).select(
+        F.monotonically_increasing_id().alias("row"), "id", F.when(usable, F.col("vector")).alias("vector")))
+    different = cut(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.count(F.lit(1)).alias("copies"))
+                    .withColumn("id", F.monotonically_increasing_id()))
+    shards = max(SHARDS, -(-different.count() // SHARD_VECTORS))
+    dealt = different.withColumn("size", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     graphs = cut(dealt.groupBy("size", "shard").applyInPandas(build, "size int, shard int, graph binary"))
 
-    kind = vectors.schema[id_col].dataType.simpleString()
-
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for queries, graph in zip(batch.column(0), batch.column(1), strict=True):
-                ids, own, _ = pickle.loads(queries.as_py())
-                others, exact, world = pickle.loads(graph.as_py())
+                ids, _, own, _ = pickle.loads(queries.as_py())
+                others, copies, exact, world = pickle.loads(graph.as_py())
                 counts = np.zeros(len(ids), np.int64)
                 # Equal ids on both sides are one number, so that the forest joins them.
                 names, place = np.unique(np.concatenate([ids, others]), return_inverse=True)
@@ -244,7 +264,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
                 for a, b in links(world, own, least):
                     real = (np.einsum("nd,nd->n", own[a], exact[b]) >= least) & (left[a] != right[b])
                     a, b = a[real], b[real]
-                    counts += np.bincount(a, minlength=len(ids))
+                    np.add.at(counts, a, copies[b])
                     forest.join(left[a], right[b])
                 root = forest.root(np.arange(len(names)))
                 tied = np.flatnonzero(root != np.arange(len(names)))
@@ -258,7 +278,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     queries = graphs.select("size", F.col("shard").alias("i"), every.alias("j"), F.col("graph").alias("queries"))
     searched = graphs.select("size", every.alias("i"), F.col("shard").alias("j"), "graph")
-    found = cut(queries.join(searched, ["size", "i", "j"]).select("queries", "graph").mapInArrow(search, f"a {kind}, b {kind}, n long"))
-    counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
-    return rows.select("id").join(counts, "id", "left").join(components(found.select("a", "b")), "id", "left").select(
+    found = cut(queries.join(searched, ["size", "i", "j"]).select("queries", "graph").mapInArrow(search, "a long, b long, n long"))
+    counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    groups = cut(different.join(counts, "id", "left").join(components(found.select("a", "b")), "id", "left").select(
+        "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("group")))
+    # Written before each join, so that Spark can split a large group over tasks.
+    rows = cut(rows.join(groups, "vector", "left").select("id", "n_links", "group"))
+    least_ids = cut(rows.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("component")))
+    return rows.join(least_ids, "group", "left").select(
         "id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -98,7 +98,8 @@ class Reader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.payload = options.get("payload", "true").lower() == "true"
-        self.wanted: list[tuple[str, frozenset]] = []
+        #: Header columns with the values they may have; None for any but null.
+        self.wanted: list[tuple[str, frozenset | None]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Takes equality, membership and presence of header columns; returns the rest to Spark."""
@@ -106,10 +107,10 @@ class Reader(DataSourceReader):
             name = f.attribute[0] if isinstance(f, EqualTo | In | IsNotNull) and len(f.attribute) == 1 else None
             if name not in HEADERS:
                 yield f
-            elif not isinstance(f, IsNotNull):
-                self.wanted.append((name, frozenset(f.value if isinstance(f, In) else [f.value])))
-            else:
-                self.wanted.append((name, frozenset()))
+            elif isinstance(f, IsNotNull):
+                self.wanted.append((name, None))
+            else:  # a missing header equals nothing, also not a null in the list
+                self.wanted.append((name, frozenset(f.value if isinstance(f, In) else [f.value]) - {None}))
 
     def partitions(self) -> list[InputPartition]:
         store, path = fs.FileSystem.from_uri(self.path)
@@ -148,7 +149,7 @@ class Reader(DataSourceReader):
             length = int(head.get("content-length", 0))
             row = {name: head.get(header.lower()) for name, header in HEADERS.items()}
             row["payload_digest"] = (row["payload_digest"] or "").rpartition(":")[2].upper() or None
-            if not all(row[name] is not None if not values else row[name] in values for name, values in self.wanted):
+            if not all(row[name] is not None if values is None else row[name] in values for name, values in self.wanted):
                 self.skip(stream, length)
                 continue
             before = stream.tell()
@@ -175,13 +176,16 @@ class Reader(DataSourceReader):
 class Writer(DataSourceArrowWriter):
     def __init__(self, options: dict):
         self.path = options["path"]
+        #: One name for all tasks of a write, made before they start, so that later
+        #: writes add files and a repeated task replaces its own.
+        self.write_id = uuid.uuid4().hex
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         """Writes under a name of its own and then renames, so that a task that is
         lost or runs twice leaves one complete file."""
         store, path = fs.FileSystem.from_uri(self.path)
         store.create_dir(path)
-        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+        name = f"part-{TaskContext.get().partitionId():06d}-{self.write_id}.warc.gz"
         draft = f"{path}/.{name}-{uuid.uuid4().hex}"
         with store.open_output_stream(draft, compression=None) as out:
             for batch in batches:
@@ -238,6 +242,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     """Writes ``record_id``, ``url``, ``date``, ``refers_to`` and ``payload`` (binary,
     null meaning empty) as one archive file per partition; rows with ``refers_to``
     become revisit records. Null headers are left out; control characters in
-    headers are percent-encoded; other columns are ignored."""
+    headers are percent-encoded; other columns are ignored. Archives that the folder
+    holds already stay."""
     records.sparkSession.dataSource.register(WarcSource)
     records.select("record_id", "url", "date", "refers_to", "payload").write.format("warc").mode("append").save(uri(path))

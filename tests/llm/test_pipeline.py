@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_texts import prose
@@ -17,3 +18,37 @@ def test_copy_stages_keep_one_row_of_each_text(spark, stage):
     docs = spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], "doc_id long, text string, row long")
     kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(3, ONE), (3, OTHER), (None, THIRD)], key=str)
+
+
+WORDS = {"en": "the of and with from house", "de": "der und nicht haus mit von", "fr": "le et avec maison dans pour", "es": "el casa con para los pero"}
+
+
+def sentence(lang: str, n: int) -> str:
+    words = WORDS[lang].split()
+    return " ".join(words[k * 7 % len(words)] for k in range(n))
+
+
+def labelled(spark):
+    rows = [(k, sentence(lang, 20 + k), lang) for k, lang in enumerate(list(WORDS) * 20)]
+    rows += [(900, " ".join(sentence(lang, 30) for lang in WORDS), None), (901, "12 34", None), (None, None, None)]
+    return spark.createDataFrame([(*row, "src", 9, "clash") for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int, row string")
+
+
+def test_mixed_languages_stay_and_texts_without_letters_go(spark):
+    docs = labelled(spark)
+    kept = corpus_pipeline.in_known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(80), 900]
+    assert corpus_pipeline.in_known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 83
+
+
+def test_all_stages(spark, tmp_path):
+    docs = labelled(spark)
+    wanted = docs.where("doc_id >= 900").union(docs.where("doc_id < 4")).union(docs.where("doc_id < 4"))
+    mail = docs.where("doc_id = 70").withColumn("text", F.concat("text", F.lit(" someone@example.test " * 2)))
+    wanted.union(docs.where("doc_id BETWEEN 40 AND 79")).union(mail).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {0, 1, 2, 3, 900} <= {p.id for p in pieces} and 901 not in {p.id for p in pieces}
+    assert all(p.offset + p.length <= 2048 for p in pieces)
+    assert sum(p.id == 0 for p in pieces) == 1

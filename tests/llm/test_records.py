@@ -30,6 +30,18 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert "record_type" not in revisits._jdf.queryExecution().executedPlan().toString().partition("Filter")[2].partition("\n")[0]
 
 
+def test_archives_add_up_and_missing_headers_match_nothing(spark, tmp_path):
+    folder = str(tmp_path / "archives")
+    for start in (0, 3):
+        rows = [(f"<{k}>", None if k else "<x>", b"text") for k in range(start, start + 3)]
+        warc.write_archives(spark.createDataFrame(rows, "record_id string, refers_to string, payload binary").withColumns(
+            {"url": F.lit(None).cast("string"), "date": F.lit(None).cast("string")}), folder)
+    found = warc.read_archives(spark, folder)
+    assert found.count() == 6
+    assert found.where("refers_to IN ('a', NULL)").count() == 0
+    assert found.where("refers_to IN ('<x>', NULL)").count() == found.where("refers_to IS NOT NULL").count() == 1
+
+
 def test_conversations_survive_their_format(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|><|start|>user<|text|>", "<\\|end|> <\\\\| <", "", None, " leading é🙂 ", "<|endoftext|>"]
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(texts)]
@@ -95,6 +107,16 @@ def test_vector_links_equal_comparing_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_vectors_with_other_ids_and_dense_groups(spark):
+    own = np.random.default_rng(4)
+    dense = np.ones(16) + own.normal(size=(2000, 16)) * 0.02
+    rows = [(f"v{k:04}" if k else None, x.tolist()) for k, x in enumerate(dense)] + [("a", [1.0, -1.0] * 8)] * 2 + [(None, [-1.0, 1.0] * 8)]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id string, embedding array<double>")).collect()
+    assert sorted((r.id or "", r.n_links, r.component or "") for r in found) == sorted(
+        [(f"v{k:04}" if k else "", 1999, "v0001") for k in range(2000)] + [("a", 1, "a")] * 2 + [("", 0, "")])
+    assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
