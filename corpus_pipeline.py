@@ -8,43 +8,56 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasekit.llm import copies, languages, near_copies, packing, personal
 from phasekit.llm.common import table, tokenizer_file, work_folder
 
-#: Documents whose best language is less likely than this are not kept.
-LEAST_LANGUAGE_SCORE = 0.4
+#: Documents whose words are less likely than this, on average, to be of any known
+#: language are not kept.
+LEAST_CERTAINTY = 0.4
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents in a language that the labels name, and numbers them in
-    ``row``: ids may be null or repeated, and the copy stages decide on rows."""
+    """Keeps documents whose words belong to languages that the labels name, also to
+    several of them. Without labels no language is known, and all documents stay."""
     model = languages.learn(docs, "doc_id", "text", "lang")
+    if model is None:
+        return docs
     found = languages.identify(docs, model)
-    return found.where((F.col("lang") != languages.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
-        "row.*", F.monotonically_increasing_id().alias("row"))
+    return found.where((F.col("lang") != languages.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select("row.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of each row. Keys are unique and sort by document id, null ids last."""
+    """The columns of ``docs`` in ``doc``, and a ``key`` for each row, which is unique and
+    sorts by document id, null ids last. Ids may be null or repeated, so the copy stages
+    decide on rows; a row's place in its file names it."""
     missing = F.when(F.col("doc_id").isNull(), 1)  # null sorts before 1
-    return docs.select(F.struct(missing.alias("missing"), "doc_id", "row").alias("key"), "text")
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    try:
+        return docs.select(F.struct(missing.alias("missing"), "doc_id", place.alias("place")).alias("key"), F.struct(docs.columns).alias("doc"))
+    except AnalysisException:  # rows that come from no file are written to one first
+        written = f"{work_folder(docs.sparkSession)}/documents-{uuid.uuid4().hex}"
+        docs.write.parquet(written)
+        return keyed(docs.sparkSession.read.parquet(written))
 
 
-def only_kept(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    return docs.join(marked.where("kept").select("id.row"), "row", "left_semi").select(docs.columns)
+def only_kept(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    return rows.join(marked.where("kept").select(F.col("id").alias("key")), "key", "left_semi").select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of those that are equal apart from white space."""
-    return only_kept(docs, copies.mark_copies(keyed(docs), "key"))
+    rows = keyed(docs)
+    return only_kept(rows, copies.mark_copies(rows.select("key", "doc.text"), "key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies. Rows need no number after that."""
-    return only_kept(docs, near_copies.group_near_copies(keyed(docs), "key")).drop("row")
+    """Keeps one document of each group of near copies."""
+    rows = keyed(docs)
+    return only_kept(rows, near_copies.group_near_copies(rows.select("key", "doc.text"), "key"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
