@@ -162,6 +162,7 @@ def select_cohort(
     business_units: Sequence[int] | None = None,
     situation_groups: Sequence[str] | None = None,
     person_pattern: str | None = "%",
+    settings: DataFrame | None = None,
     plan_name: str | None = None,
     period_name: str | None = None,
 ) -> DataFrame:
@@ -169,7 +170,7 @@ def select_cohort(
     plan = _plan(tables, plan_name, period_name)
     freeze = profiles.freeze_situation(profiles.situation_history(tables, plan))
     return context.only_if_found(
-        workforce.select_cohort(tables, freeze, business_units, situation_groups, person_pattern), plan)
+        workforce.select_cohort(tables, freeze, business_units, situation_groups, person_pattern, settings), plan)
 
 
 def cohort_assignment_versions(spark: SparkSession, root: str, **cohort) -> DataFrame:

@@ -171,15 +171,15 @@ def unpivot_slots(
 
 
 def last_running(
-    df: DataFrame, name: str, value: str, keys: Sequence[str], order: str, ties: Sequence[str] = ()
+    df: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
 ) -> DataFrame:
     """``value`` of the current row's last peer within each key: the running frame
     up to the current row, with the rows that are equal in ``order``, which is what
     a LAST_VALUE with no explicit frame returns. ``ties`` order such rows, NULLs
     first, then ``value`` does."""
-    w = (Window.partitionBy(*keys).orderBy(order)
+    w = (Window.partitionBy(*keys).orderBy(*order)
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(name, F.max(F.struct(order, *ties, F.col(value).alias("_value"))).over(w)["_value"])
+    return df.withColumn(name, F.max(F.struct(*order, *ties, F.col(value).alias("_value"))).over(w)["_value"])
 
 
 def lead_global(df: DataFrame, name: str, value: str, order: Sequence[str], bucket: Column) -> DataFrame:

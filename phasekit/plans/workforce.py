@@ -233,7 +233,7 @@ def reasons_so_far(tables: Tables) -> DataFrame:
     on one day the one of the highest assignment id counts as the latest."""
     versions = tables.narrow("assignment_versions", ["person_id", "assignment_id", "effective_start_date", "reason_code"])
     versions = versions.withColumn("reason_code", blank_to_null("reason_code")).distinct()
-    known = last_running(versions, "latest_reason", "reason_code", ["person_id"], "effective_start_date", ["assignment_id"])
+    known = last_running(versions, "latest_reason", "reason_code", ["person_id"], ["effective_start_date"], ["assignment_id"])
     order = Window.partitionBy("person_id").orderBy("effective_start_date", "assignment_id", F.asc_nulls_last("reason_code"))
     return known.withColumn("first_reason", F.first("reason_code").over(order)).select(
         "person_id", "assignment_id", "effective_start_date", "reason_code", "first_reason", "latest_reason")
