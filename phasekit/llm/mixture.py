@@ -21,7 +21,7 @@ WORDS = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
 #: Documents of a source whose places are found in one sorted run.
-RUN_DOCUMENTS = 50_000
+RUN_DOCUMENTS = 10_000
 #: A prime above any number of blocks, so that its remainder can step through all of them.
 STEP = 2**61 - 1
 EXACT = "decimal(18,0)"
@@ -117,8 +117,10 @@ def draws(sources: DataFrame, most: float, seed: int) -> DataFrame:
     counts = counts.withColumn("count", count)
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("drawn", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where("count > 0")
-    # Without this step one task would list all slots of a large source.
-    slots = counts.repartition("source", "shard").select("shard", "source", "blocks", F.explode(
+    # Without this step one task would list all slots of a large source. The number of
+    # parts is given, as Spark would join them again for their small size.
+    parts = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = counts.repartition(parts, "source", "shard").select("shard", "source", "blocks", F.explode(
         F.sequence("drawn", F.col("drawn") + F.col("count") - 1)).alias("draw")).where(F.col("draw") < most * F.col("blocks"))
     block = permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), "source", F.floor(F.col("draw") / F.col("blocks")))
     return slots.select("shard", F.xxhash64(F.lit(seed), "source", "draw").alias("place"), "source", block.alias("block"))
@@ -137,5 +139,6 @@ def mix(measured: DataFrame, sources: DataFrame, most: float = 2.0, seed: int =
     first = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
     pieces = pieces.select(F.col("source").alias("of"), F.col("block").alias("held"), "row", "id", (first - F.col("start")).alias("first"),
                            (F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - first).alias("words"))
-    return draws(sources, most, seed).join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("held"))).select(
+    # Spark takes the slots for as few as the counts they come from and would broadcast them.
+    return draws(sources, most, seed).hint("merge").join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("held"))).select(
         "shard", "place", "row", "id", "first", "words")
