@@ -28,8 +28,9 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Words that are labelled together; longer texts are labelled window by window.
 WINDOW = 128
 BUCKETS = 1 << 17
-#: Documents of each language, on average, that the model is fitted on.
-SAMPLE = 300
+#: Characters of each language, on average, that the model is fitted on, and the longest
+#: text among them: the driver fits it.
+SAMPLE, LONGEST = 500_000, 50_000
 STEPS, RATE, DECAY = 40, 0.15, 1e-3
 #: Words whose votes a Python worker remembers: about 30 MB of them.
 KNOWN_WORDS = 250_000
@@ -61,7 +62,7 @@ def windows(lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
 def forward_backward(votes: np.ndarray, used: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's label probabilities, and the expected number of each transition.
     ``votes`` is windows x words x labels; all windows advance together."""
-    a = np.exp(transitions - transitions.max())
+    a = np.exp(transitions - transitions.max()).astype(votes.dtype)
     e = np.exp(votes - votes.max(axis=2, keepdims=True))
     e[~used] = 1.0
     forward, backward = np.empty_like(e), np.ones_like(e)
@@ -118,7 +119,7 @@ def fit(rows: list[tuple[str, str]]) -> Model:
     squares = [np.zeros_like(weights), np.zeros_like(transitions)]
     for step in range(1, STEPS + 1):
         by_word = np.stack([np.bincount(of_word, weights[buckets, k], len(own)) for k in range(labels)], axis=1)
-        votes = np.zeros((n, labels))
+        votes = np.zeros((n, labels), np.float32)
         votes[place] = by_word[words]
         chance, expected = forward_backward(votes.reshape(*used.shape, labels), used, transitions)
         off = chance.reshape(n, labels)[place]
@@ -170,15 +171,15 @@ class Labeller:
 
 
 def learn(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> Model | None:
-    """Fits a model on about ``SAMPLE`` documents of each language, picked by a hash
-    of their ids; None without any labelled text."""
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = {r.lang: r.n for r in labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Fits a model on whole texts of about ``SAMPLE`` characters in each language, picked
+    by a hash of their ids among those of up to ``LONGEST``; None without any such text."""
+    text, size = F.col(text_col), F.char_length(text_col)
+    rows = labelled.where(F.col(lang_col).isNotNull() & (size <= LONGEST) & text.rlike(r"\p{L}")).select(
+        F.pmod(F.xxhash64(id_col), F.lit(1_000_000)).alias("place"), text.alias("text"), F.col(lang_col).alias("lang"))
     share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col(lang_col) == lang, min(1.0, SAMPLE / n)).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    sample = [(r.text, r.lang) for r in picked.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).collect()]
+    for row in rows.groupBy("lang").agg(F.sum(F.char_length("text")).alias("n")).collect():
+        share = F.when(F.col("lang") == row.lang, min(1.0, SAMPLE / row.n)).otherwise(share)
+    sample = [(r.text, r.lang) for r in rows.where(F.col("place") < share * 1_000_000).select("text", "lang").collect()]
     return fit(sorted(sample)) if sample else None
 
 
