@@ -7,12 +7,14 @@ spans and sequences.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasekit.llm import (chat, copies, languages, mixture, near_copies, packing, personal, pieces, repair, search,
                           secrets, vectors, warc)
-from phasekit.llm.common import cut, table, tokenizer_file
+from phasekit.llm.common import cut, table, tokenizer_file, work_folder
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +100,16 @@ def archived_records(spark: SparkSession, archives: str) -> DataFrame:
         "record_type", F.regexp_extract("refers_to", number, 0).cast("long").alias("refers_to"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    records = table(spark, folder, "pages").select(
+        "page_id", F.format_string("<urn:page:%d>", "page_id").alias("record_id"), "url",
+        F.lit("2025-01-01T00:00:00Z").alias("date"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    archives = f"{work_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(warc.mark_revisits(records, "page_id"), archives)
+    return archived_records(spark, archives)
+
+
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_copies.group_near_copies(table(spark, folder, "documents")).select(
