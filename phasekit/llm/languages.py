@@ -32,8 +32,8 @@ BUCKETS = 1 << 17
 #: text among them: the driver fits it.
 SAMPLE, LONGEST = 500_000, 50_000
 STEPS, RATE, DECAY = 40, 0.15, 1e-3
-#: Words whose votes a Python worker remembers: about 30 MB of them.
-KNOWN_WORDS = 250_000
+#: Words whose votes a Python worker remembers: about 65 MB of them.
+KNOWN_WORDS = 500_000
 UNKNOWN = "und"
 
 
