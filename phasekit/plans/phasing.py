@@ -140,9 +140,7 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
     targets = materialize(
         pay.target_rate_history(tables).filter(overlaps("start_date", "end_date", plan.start, plan.end)), "targets"
     )
-    versions = materialize(
-        workforce.plan_versions(tables, plan).join(cohort, ["person_id", "assignment_id"], "left_semi"), "versions"
-    )
+    versions = materialize(workforce.plan_versions(tables, plan, cohort.select("person_id", "assignment_id")), "versions")
     salaries = materialize(
         pay.salaries_in_window(tables, plan, paid_only=True).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"), "salaries"
     )

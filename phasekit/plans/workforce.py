@@ -42,11 +42,12 @@ def active_employee() -> Column:
     return (F.col("assignment_type") == EMPLOYEE) & (F.col("assignment_status_type") == ACTIVE)
 
 
-def plan_versions(tables: Tables, plan: Plan) -> DataFrame:
-    """Active employee versions that touch the plan window, all columns."""
+def plan_versions(tables: Tables, plan: Plan, cohort: DataFrame | None = None) -> DataFrame:
+    """Active employee versions that touch the plan window, all columns; with a
+    ``cohort`` (person and assignment ids) only those of its assignments."""
     return only_if_found(tables.get(
         "assignment_versions",
-        active_employee() & overlaps("effective_start_date", "effective_end_date", plan.start, plan.end)), plan)
+        active_employee() & overlaps("effective_start_date", "effective_end_date", plan.start, plan.end), cohort), plan)
 
 
 def assignments_in_plan(tables: Tables, plan: Plan) -> DataFrame:
@@ -288,7 +289,7 @@ def select_cohort(
 
 def cohort_assignment_versions(tables: Tables, cohort: DataFrame) -> DataFrame:
     """All versions of the cohort's assignments, whatever their unit or dates."""
-    return tables.get("assignment_versions").join(cohort, ["person_id", "assignment_id"], "left_semi").select(
+    return tables.get("assignment_versions", among=cohort.select("person_id", "assignment_id")).select(
         "assignment_id", "person_id", "business_unit_id", "assignment_status_type",
         "effective_start_date", "effective_end_date",
     )

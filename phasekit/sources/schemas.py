@@ -103,12 +103,10 @@ COPY_KEY = {
     "profile_items": "profile_item_id",
 }
 
-# The column that closes each effective-dated population table. A NULL there
-# means the version is still open.
+# The column that closes the versions of a table and may be NULL while they are open.
 OPEN_END_COLUMN = {
     "assignment_versions": "effective_end_date",
     "salary_history": "date_to",
-    "persons": "effective_end_date",
 }
 
 # Tables whose rows are checked before a run, and which can be read without those

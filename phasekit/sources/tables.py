@@ -113,19 +113,28 @@ class Tables:
         """
         return self._chosen(self._read(name), name, where, columns)
 
-    def get(self, name: str, where: Column | None = None) -> DataFrame:
+    def get(self, name: str, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The clean table in cleaned mode, else the distinct raw rows.
 
         ``where`` restricts the rows as delivered, so that the scan applies it and
         only what it leaves is cleaned and shuffled. Copies are whole rows, so
         none changes the result. It must read a missing end as open and must not
         ask for empty text.
+
+        ``among`` restricts them further, to rows whose values in its columns (ids)
+        are among its rows. Copies share their ids, so the shuffle that brings both
+        tables together also brings copies together, and rows move once.
         """
-        if where is not None:
-            return self._chosen(self._read(name), name, where)
+        if where is not None or among is not None:
+            found = self._read(name)
+            if where is not None:
+                found = found.filter(where)
+            if among is not None:
+                found = found.join(among, among.columns, "left_semi").select(*found.columns)
+            return self._chosen(found, name)
         return self.clean(name) if self.cleaned else self.rows(name)
 
-    def _chosen(self, df: DataFrame, name: str, where: Column | None, columns: list[str] | None = None) -> DataFrame:
+    def _chosen(self, df: DataFrame, name: str, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
         if where is not None:
             df = df.filter(where)
         if columns is not None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from phasekit import jobs
 from phasekit.operators.temporal import CAMPAIGN, DEBUG
-from phasekit.plans import context, phasing
+from phasekit.plans import context, phasing, workforce
 from phasekit.sources.schemas import COPY_KEY, SCHEMAS
 from phasekit.sources.tables import Tables
 from tests.conftest import data_dir
@@ -101,6 +101,22 @@ def test_phases_are_numbered_without_a_shuffle_of_their_own(spark):
     assert "rate_from" in joins[0], text
 
 
+def test_versions_of_a_cohort_move_once(spark):
+    tables = Tables(spark, data_dir(SMALL), cleaned=True)
+    plan = context.resolve_plan(tables)
+    cohort = tables.raw("assignment_versions").select("person_id", "assignment_id").where("person_id % 3 = 0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = workforce.plan_versions(tables, plan, cohort)
+        text = executed_plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange for the versions, one for the cohort, none to remove copies.
+    assert text.count("Exchange hashpartitioning(") == 2, text
+    assert bag(found) == bag(workforce.plan_versions(tables, plan).where("person_id % 3 = 0"))
+
+
 def test_a_replaced_extract_gives_new_phases(spark, tmp_path):
     folder = str(tmp_path)
     for name in SCHEMAS:
