@@ -18,14 +18,15 @@ from phasekit.llm.common import cut, table, tokenizer_file, work_folder
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded by SentencePiece and decoded again."""
+    """Every document encoded by SentencePiece and decoded again, with a hash of the
+    bytes where its pieces start and end."""
     model = tokenizer_file("piece_bpe_32k.model")
-    rows = pieces.encode(table(spark, folder, "documents"), model).select("id", "ids")
+    rows = pieces.encode(table(spark, folder, "documents"), model).select("id", "ids", F.xxhash64("starts", "ends").alias("spans_hash"))
     return pieces.decode(rows, model).select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "spans_hash",
     )
 
 
