@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasekit.functions.dates import presence_days, valid_on
+from phasekit.operators.partitions import spread
 from phasekit.operators.temporal import latest_per_key
 from phasekit.plans import profiles, workforce
 from phasekit.plans.context import Plan, only_if_found
@@ -238,6 +239,8 @@ def report_phases_basic(tables: Tables, plan: Plan, business_unit: str | None =
             "assignment_status_type", "reason_code", "is_tier", "own_situation",
         )
     )
+    # All that follows is joined and sorted by person, in one stage.
+    rows = spread(rows, "person_id", tables.count_rows("assignment_versions", "profile_items"))
     # A version takes the latest tier dated on or before its start (ties kept).
     latest = F.max("t_date").over(Window.partitionBy(*rows.columns))
     first_of_state = F.min("effective_start_date").over(Window.partitionBy(*BASIC_STATE, "is_tier"))

@@ -18,6 +18,8 @@ one exchange.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,11 @@ class Tables:
     def clean(self, name: str) -> DataFrame:
         return self._get("clean", name)
 
+    def count_rows(self, *names: str) -> int:
+        """Rows of some extracts as delivered. Parquet files state theirs, so no column is read."""
+        every = [self.raw(name).select(F.lit(1)) for name in names]
+        return functools.reduce(DataFrame.union, every).count()
+
     def narrow(self, name: str, columns: list[str], where: Column | None = None) -> DataFrame:
         """The distinct values of a few columns, read and shuffled without the
         others (normalised as ``get`` would in cleaned mode).
