@@ -29,7 +29,8 @@ partitioned by ``person_id``: the distinct union and the windows of steps 4
 to 7 run without a further exchange. The four change sources are unioned
 before enrichment, so each dimension is joined once, not four times. Tier
 and target fan-outs are pre-reduced to what the output can distinguish.
-Reference tables (organisations, labels, rates) are small and fixed-size;
+The number of partitions follows the size of the extracts, so a task sorts a
+bounded number of rows. Reference tables (organisations, labels, rates) are small and fixed-size;
 Spark broadcasts them under its size threshold and AQE re-checks at runtime.
 """
 
@@ -42,6 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasekit.functions.dates import open_date, overlaps, presence_days, valid_on
+from phasekit.operators.partitions import spread
 from phasekit.operators.temporal import DEBUG, check_mode, keep_for_mode
 from phasekit.plans import pay, profiles, workforce
 from phasekit.plans.context import Plan, only_if_found, resolve_plan
@@ -116,6 +118,8 @@ class PhasingInputs:
     targets: DataFrame
     versions: DataFrame
     salaries: DataFrame
+    #: Rows of the extracts whose changes make up the timeline.
+    rows: int
 
 
 def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> PhasingInputs:
@@ -144,7 +148,8 @@ def phasing_inputs(tables: Tables, params: PhasingParams = PhasingParams()) -> P
     salaries = materialize(
         pay.salaries_in_window(tables, plan, paid_only=True).select("person_id", "assignment_id", "date_from", "date_to", "salary_amount", "currency_code"), "salaries"
     )
-    return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries)
+    rows = tables.count_rows("assignment_versions", "salary_history", "element_entries", "profile_items")
+    return PhasingInputs(tables, plan, params, history, freeze, cohort, targets, versions, salaries, rows)
 
 
 def _anchor_columns(src: str, t: Column, t_end: Column, situation=None, amount=None, currency=None, target=None):
@@ -270,7 +275,7 @@ def changes(inputs: PhasingInputs) -> DataFrame:
     freeze = inputs.freeze.select(F.col("person_id").alias("f_person_id"), "freeze_situation").distinct()
 
     enriched = (
-        with_salary
+        spread(with_salary, "person_id", inputs.rows)
         .join(people, F.col("person_id") == F.col("p_person_id"))
         .join(names, (F.col("person_id") == F.col("n_person_id")) & valid_on(t, "n_start", "n_end"), "left")
         .filter((src == ASSIGNMENT) | F.col("n_start").isNotNull())
@@ -526,7 +531,7 @@ def build_phases(inputs: PhasingInputs) -> dict[str, DataFrame]:
     plan = inputs.plan
     changed = changes(inputs)
     merged = materialize(merge_timeline(inputs, changed), "timeline")
-    context = timeline_context(merged)
+    context = timeline_context(spread(merged, "person_id", inputs.rows))
     corrected = correct_dates(context, plan)
     first = first_per_state_phases(corrected, plan)
     closed = close_phases(first, plan, inputs.params.rules)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from phasekit.operators import partitions
-from phasekit.plans import basic
+from phasekit.plans import basic, phasing
 from phasekit.plans.context import resolve_plan
 from phasekit.sources.tables import Tables
 from tests.test_worked_cases import PERIOD, base_case, version, write_tables
@@ -16,11 +16,15 @@ from tests.test_worked_cases import PERIOD, base_case, version, write_tables
 VERSIONS = 30
 
 
+def close_phases(tables):
+    return phasing.build_phases(phasing.phasing_inputs(tables, phasing.PhasingParams(period_name=PERIOD)))["close_phases"]
+
+
 def report_phases_basic(tables):
     return basic.report_phases_basic(tables, resolve_plan(tables, period_name=PERIOD))
 
 
-@pytest.mark.parametrize("report", [report_phases_basic])
+@pytest.mark.parametrize("report", [close_phases, report_phases_basic])
 def test_more_rows_are_sorted_in_more_tasks(spark, monkeypatch, report):
     case = base_case()
     first = dt.date(2022, 1, 1)
